@@ -38,7 +38,8 @@ KIND_KEYS = {
 # How many bad lines the gate's message lists; the exception carries them all.
 REPORTED_ERRORS = 1000
 
-BLANK_PATTERN = r"^\s*$"
+# Empty, or only spaces, tabs, line ends, vertical tabs or form feeds.
+BLANK_PATTERN = r"^[ \t\n\x0B\f\r]*$"
 
 
 def is_blank(value: Column) -> Column:
