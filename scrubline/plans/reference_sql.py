@@ -202,6 +202,31 @@ decoded AS (
 )"""
 
 
+def _walk(targets: str) -> str:
+    """CTEs `walk` and `walked(tid, text)`: follow each target's steps `st` from `node`.
+
+    Objects take the last member of a repeated name; an index steps into arrays;
+    anything else ends the walk with no result.
+    """
+    by_name = _last("node", "substr(st[i], 2)")
+    by_quoted = _last("node", "substr(st[i], 3, len(st[i]) - 4)")
+    return f"""
+walk AS (
+  SELECT tid, node, st, 1 AS i FROM {targets}
+  UNION ALL
+  SELECT tid,
+         CASE WHEN starts_with(st[i], '.') THEN {by_name}
+              WHEN starts_with(st[i], '[''') THEN {by_quoted}
+              WHEN json_type(node) = 'ARRAY' THEN json_extract(node, '$[' || TRY_CAST(substr(st[i], 2, len(st[i]) - 2) AS BIGINT) || ']')
+         END,
+         st, i + 1
+  FROM walk WHERE i <= len(st) AND node IS NOT NULL
+),
+walked AS (
+  SELECT tid, {_string('node')} AS text FROM walk WHERE i = len(st) + 1
+)"""
+
+
 # Candidate texts per valid line occurrence and criterion, and the hits.
 _HITS = f"""
 field_cands AS (
@@ -214,22 +239,10 @@ json_targets AS (
          regexp_extract_all(d.json_path, {_STEP}) AS st
   FROM entities e JOIN decoded d ON d.kind = 'json' AND d.field_name = e.field_name
   WHERE {_fits('e.schema', 'd.schema_criterion')}
-),
-walk AS (
-  SELECT tid, node, st, 1 AS i FROM json_targets
-  UNION ALL
-  SELECT tid,
-         CASE WHEN starts_with(st[i], '.') THEN {_last('node', 'substr(st[i], 2)')}
-              WHEN starts_with(st[i], '[''') THEN {_last('node', 'substr(st[i], 3, len(st[i]) - 4)')}
-              WHEN json_type(node) = 'ARRAY' THEN json_extract(node, '$[' || TRY_CAST(substr(st[i], 2, len(st[i]) - 2) AS BIGINT) || ']')
-         END,
-         st, i + 1
-  FROM walk WHERE i <= len(st) AND node IS NOT NULL
-),
+),{_walk('json_targets')},
 json_cands AS (
-  SELECT t.occ, t.value, t.file, t.line_no, {_string('w.node')} AS text, t.match_value
-  FROM walk w JOIN json_targets t USING (tid)
-  WHERE w.i = len(w.st) + 1
+  SELECT t.occ, t.value, t.file, t.line_no, w.text, t.match_value
+  FROM walked w JOIN json_targets t USING (tid)
 ),
 cands AS (
   SELECT * FROM field_cands UNION ALL SELECT * FROM json_cands
@@ -396,7 +409,101 @@ WHERE c.text IS NOT NULL
   AND lower(regexp_replace(c.text, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(m.match_value, '^\\s+|\\s+$', '', 'g'))
 GROUP BY ALL"""
 
+_DECODE_TYPES = {
+    "app_id": "string", "platform": "string", "processed_at": "timestamp", "collected_at": "timestamp",
+    "created_at": "timestamp", "event_type": "string", "event_id": "string", "txn_id": "int",
+    "user_id": "string", "user_ipaddress": "string", "user_fingerprint": "bigint", "session_index": "int",
+    "visitor_id": "string", "network_id": "string", "geo_country": "string", "page_url": "string",
+    "contexts": "string", "unstruct_event": "string", "derived_contexts": "string",
+    "occurred_at": "timestamp", "schema_vendor": "string", "schema_name": "string", "schema_version": "string",
+}
+
+
+def _decoded_column(name: str, type_: str) -> str:
+    text = f"nullif(v.f[(SELECT position FROM lay WHERE field_name = '{name}') + 1], '')"
+    if type_ == "int":
+        return f"TRY_CAST({text} AS INTEGER) AS {name}"
+    if type_ == "bigint":
+        return f"TRY_CAST({text} AS BIGINT) AS {name}"
+    if type_ == "timestamp":
+        return f"try_strptime({text}, '%Y-%m-%d %H:%M:%S.%g') AS {name}"
+    return f"{text} AS {name}"
+
+
+EVENT_DECODE = (
+    _with(VALIDITY_CTES)
+    + "\nSELECT v.value, "
+    + ", ".join(_decoded_column(c, _DECODE_TYPES[c]) for c in Q.DECODED_COLUMNS)
+    + "\nFROM validity v WHERE v.is_valid"
+)
+
+JSON_PATH_EXTRACT = _with(VALIDITY_CTES, ENTITY_CTES) + f""",
+targets AS (
+  SELECT row_number() OVER () AS tid, value, position, schema, data AS node,
+         regexp_extract_all('{Q.EXAMPLE_PATH}', {_STEP}) AS st
+  FROM entities WHERE field_name = '{Q.EXAMPLE_PATH_FIELD}'
+),{_walk('targets')}
+SELECT t.value, t.position, t.schema, w.text FROM walked w JOIN targets t USING (tid) WHERE w.text IS NOT NULL"""
+
+
+def _single_selector(field: str, criterion: str, path: str, shape: str) -> str:
+    return _with(VALIDITY_CTES, ENTITY_CTES, _ALL) + f""",
+targets AS (
+  SELECT row_number() OVER () AS tid, e.occ, e.value, e.data AS node,
+         regexp_extract_all('{path}', {_STEP}) AS st
+  FROM entities e JOIN envs env ON env.occ = e.occ AND env.field_name = e.field_name
+  WHERE e.field_name = '{field}' AND json_type(env.data) = '{shape}'
+    AND {_fits('e.schema', "'" + criterion + "'")}
+),{_walk('targets')},
+matched AS (
+  SELECT DISTINCT t.occ, t.value FROM walked w JOIN targets t USING (tid)
+  WHERE w.text IN (SELECT match_value FROM decoded)
+)
+SELECT value FROM matched"""
+
+
+JSON_OBJECT_MATCH = _single_selector(*Q.OBJECT_SELECTOR, "OBJECT")
+JSON_ARRAY_MATCH = _single_selector(*Q.ARRAY_SELECTOR, "ARRAY")
+FIELD_MATCH = _with(VALIDITY_CTES, _ALL) + f"""
+SELECT v.value FROM validity v
+WHERE v.is_valid AND v.f[(SELECT position FROM lay WHERE field_name = '{Q.FIELD_SELECTOR}') + 1]
+      IN (SELECT match_value FROM decoded WHERE match_value <> '')"""
+
+CRITERIA_SCHEMA_COVERAGE = _with(VALIDITY_CTES, ENTITY_CTES, _ALL) + f""",
+sel AS (SELECT DISTINCT field_name, schema_criterion, json_path FROM decoded WHERE kind = 'json'),
+targets AS (
+  SELECT row_number() OVER () AS tid, s.field_name, s.schema_criterion, s.json_path, e.data AS node,
+         regexp_extract_all(s.json_path, {_STEP}) AS st
+  FROM sel s JOIN entities e ON e.field_name = s.field_name
+  WHERE {_fits('e.schema', 's.schema_criterion')}
+),{_walk('targets')}
+SELECT s.field_name, s.schema_criterion, s.json_path,
+       (SELECT count(*) FROM targets t WHERE t.field_name = s.field_name AND t.schema_criterion = s.schema_criterion
+          AND t.json_path = s.json_path) AS fitting_entities,
+       (SELECT count(*) FROM targets t JOIN walked w USING (tid) WHERE w.text IS NOT NULL AND t.field_name = s.field_name
+          AND t.schema_criterion = s.schema_criterion AND t.json_path = s.json_path) AS string_results
+FROM sel s"""
+
+INVALID_LINE_EXPOSURE = _with(VALIDITY_CTES, _ALL) + """,
+bad_lines AS (SELECT value, count(*) AS occurrences FROM validity WHERE NOT is_valid GROUP BY value)
+SELECT b.value, d.file, d.line_no, b.occurrences
+FROM bad_lines b JOIN decoded d ON d.match_value <> '' AND contains(b.value, d.match_value)"""
+
+GUARD_ESTIMATE_SAMPLED = MATCHING_CTES + f""",
+totals AS (SELECT count(*) AS n, count(*) FILTER (WHERE matched) AS m FROM flagged)
+SELECT n AS sampled_lines, m AS sampled_matched, CASE WHEN n > 0 THEN m / n END AS estimate,
+       CASE WHEN n > 0 THEN m / n END AS low, CASE WHEN n > 0 THEN m / n END AS high
+FROM totals WHERE n <= greatest(100000, ceil({Q.SAMPLE_FRACTION} * n))"""
+
 REFERENCE_SQL = {
+    "event_decode": EVENT_DECODE,
+    "json_path_extract": JSON_PATH_EXTRACT,
+    "json_object_match": JSON_OBJECT_MATCH,
+    "json_array_match": JSON_ARRAY_MATCH,
+    "field_match": FIELD_MATCH,
+    "criteria_schema_coverage": CRITERIA_SCHEMA_COVERAGE,
+    "invalid_line_exposure": INVALID_LINE_EXPOSURE,
+    "guard_estimate_sampled": GUARD_ESTIMATE_SAMPLED,
     "event_split": EVENT_SPLIT,
     "event_validity": EVENT_VALIDITY,
     "invalid_line_report": INVALID_LINE_REPORT,
