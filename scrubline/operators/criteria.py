@@ -20,7 +20,7 @@ from scrubline.errors import CriteriaError
 from scrubline.functions import entities as E
 from scrubline.functions.fields import bind, json_document_ok, wrapped_json
 from scrubline.functions.layout import Layout
-from scrubline.session import configure
+from scrubline.session import configure, materialize
 
 # Schema key every criteria line must declare.
 CRITERIA_SCHEMA = "iglu:com.acme.privacy/removal_criteria/jsonschema/1-0-0"
@@ -55,12 +55,23 @@ def check_criteria(lines: DataFrame, layout: Layout, criteria_schema: str = CRIT
     value = F.col("value")
     lines = bind(lines, _doc=wrapped_json(value))
     doc = F.col("_doc")
-
-    def at(path: str, type_: str = "variant") -> Column:
-        return F.try_variant_get(doc, "$[0]" + path, type_)
+    # Every member the rules look at, with its JSON type and text, is read once.
+    members = {"": "_t_root", ".schema": "_t_schema", ".data": "_t_data"}
+    texts = {".schema": "_s_schema"}
+    for kind, keys in KIND_KEYS.items():
+        members[f".data.{kind}"] = f"_t_{kind}"
+        for key in keys:
+            members[f".data.{kind}.{key}"] = f"_t_{kind}_{key}"
+            texts[f".data.{kind}.{key}"] = f"_s_{kind}_{key}"
+    lines = bind(
+        lines,
+        _parsed=json_document_ok(value, doc),
+        **{name: F.schema_of_variant(F.try_variant_get(doc, "$[0]" + path, "variant")) for path, name in members.items()},
+        **{name: F.try_variant_get(doc, "$[0]" + path, "string") for path, name in texts.items()},
+    )
 
     def type_of(path: str) -> Column:
-        return F.schema_of_variant(at(path))
+        return F.col(members[path])
 
     def is_object(path: str) -> Column:
         return F.coalesce(type_of(path).startswith("OBJECT"), F.lit(False))
@@ -68,9 +79,12 @@ def check_criteria(lines: DataFrame, layout: Layout, criteria_schema: str = CRIT
     def is_string(path: str) -> Column:
         return F.coalesce(type_of(path) == "STRING", F.lit(False))
 
-    parsed = json_document_ok(value, doc)
+    def text(kind: str, key: str) -> Column:
+        return F.col(texts[f".data.{kind}.{key}"])
+
+    parsed = F.col("_parsed")
     line_object = parsed & is_object("")
-    schema_ok = is_string(".schema") & (at(".schema", "string") == criteria_schema)
+    schema_ok = is_string(".schema") & F.coalesce(F.col("_s_schema") == criteria_schema, F.lit(False))
     data_object = line_object & is_object(".data")
     has_pojo = type_of(".data.pojo").isNotNull()
     has_json = type_of(".data.json").isNotNull()
@@ -84,26 +98,20 @@ def check_criteria(lines: DataFrame, layout: Layout, criteria_schema: str = CRIT
         F.when(data_object & has_pojo & has_json, F.lit("data holds both pojo and json")),
         F.when(data_object & ~has_pojo & ~has_json, F.lit("data holds neither pojo nor json")),
     ]
-    kind_ok = {}
+    usable = {}
     for kind, keys in KIND_KEYS.items():
         chosen = one_kind & (has_pojo if kind == "pojo" else has_json)
         member = f".data.{kind}"
         errors.append(F.when(chosen & ~is_object(member), F.lit(f"data.{kind} is not a JSON object")))
-        usable = chosen & is_object(member)
-        all_strings = F.lit(True)
+        usable[kind] = chosen & is_object(member)
         for key in keys:
             ok = is_string(f"{member}.{key}")
-            errors.append(F.when(usable & ~ok, F.lit(f"data.{kind}.{key} is missing or not a JSON string")))
-            all_strings = all_strings & ok
-        kind_ok[kind] = (usable, all_strings)
-
-    def text(kind: str, key: str) -> Column:
-        return at(f".data.{kind}.{key}", "string")
+            errors.append(F.when(usable[kind] & ~ok, F.lit(f"data.{kind}.{key} is missing or not a JSON string")))
 
     # Field name, schema criterion and path rules, per kind.
-    for kind, (usable, _) in kind_ok.items():
+    for kind in KIND_KEYS:
         name = text(kind, "fieldName")
-        name_given = usable & is_string(f".data.{kind}.fieldName")
+        name_given = usable[kind] & is_string(f".data.{kind}.fieldName")
         known = F.coalesce(name.isin(layout.names), F.lit(False))
         errors.append(F.when(name_given & ~known, F.lit("fieldName is not a field of the event layout")))
         if kind == "json":
@@ -111,16 +119,15 @@ def check_criteria(lines: DataFrame, layout: Layout, criteria_schema: str = CRIT
             errors.append(
                 F.when(name_given & known & ~json_field, F.lit("fieldName is not a JSON field of the event layout"))
             )
-            crit_given = usable & is_string(".data.json.schemaCriterion")
+            crit_given = usable[kind] & is_string(".data.json.schemaCriterion")
             crit_ok = F.coalesce(text(kind, "schemaCriterion").rlike(E.CRITERION_PATTERN), F.lit(False))
             errors.append(F.when(crit_given & ~crit_ok, F.lit("schemaCriterion is not a well-formed schema criterion")))
-            path_given = usable & is_string(".data.json.jsonPath")
+            path_given = usable[kind] & is_string(".data.json.jsonPath")
             path_ok = F.coalesce(text(kind, "jsonPath").rlike(E.PATH_PATTERN), F.lit(False))
             errors.append(F.when(path_given & ~path_ok, F.lit("jsonPath is outside the supported path grammar")))
 
-    error_list = F.array_compact(F.array(*errors))
-    checked = bind(lines, errors=error_list)
-    checked = bind(checked, blank=is_blank(value), valid=F.size("errors") == 0, _pojo=has_pojo, _json=has_json)
+    checked = bind(lines, errors=F.array_compact(F.array(*errors)), _pojo=has_pojo, _json=has_json)
+    checked = bind(checked, blank=is_blank(value), valid=F.size("errors") == 0)
     pojo = F.col("_pojo") & F.col("valid")
     json_kind = F.col("_json") & F.col("valid")
     keep = [c for c in checked.columns if not c.startswith("_")]
@@ -144,6 +151,11 @@ def decode_criteria(lines: DataFrame, layout: Layout) -> DataFrame:
     return check_criteria(lines, layout).where(F.col("valid") & ~F.col("blank")).select(*DECODED)
 
 
+def load_decoded(lines: DataFrame, layout: Layout) -> DataFrame:
+    """`decode_criteria`, materialized once so later jobs do not re-validate."""
+    return materialize(decode_criteria(lines, layout))
+
+
 def criteria_errors(lines: DataFrame, layout: Layout) -> DataFrame:
     """file, line_no, errors of every non-blank invalid line."""
     return check_criteria(lines, layout).where(~F.col("valid") & ~F.col("blank")).select("file", "line_no", "errors")
@@ -156,7 +168,9 @@ def require_valid(lines: DataFrame, layout: Layout) -> DataFrame:
     it reads any event. The exception lists every bad line (up to
     `REPORTED_ERRORS` in its message) and carries them all as a DataFrame.
     """
-    checked = check_criteria(lines, layout).where(~F.col("blank"))
+    checked = materialize(
+        check_criteria(lines, layout).where(~F.col("blank")).select("file", "line_no", "valid", "errors", *CRITERION)
+    )
     bad = checked.where(~F.col("valid")).select("file", "line_no", "errors")
     stats = checked.agg(F.count_if(~F.col("valid")).alias("bad")).first()
     if stats["bad"]:

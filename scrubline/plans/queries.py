@@ -20,7 +20,7 @@ from scrubline.operators import guard as G
 from scrubline.operators import matching as M
 from scrubline.plans import exposure as X
 from scrubline.plans import reports as R
-from scrubline.sources.archive import folder_of
+from scrubline.sources.archive import folder_of, spread
 from scrubline.sources.criteria import criteria_from_table
 
 # Criteria files an erasure runs with: the request batches whose lines all pass
@@ -61,7 +61,7 @@ def layout(spark: SparkSession, tables_dir: str) -> Layout:
 
 
 def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "event_archive")
+    return spread(table(spark, tables_dir, "event_archive"))
 
 
 def archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def gated(spark: SparkSession, tables_dir: str) -> tuple[Layout, DataFrame, M.Co
 def decoded_all(spark: SparkSession, tables_dir: str) -> tuple[Layout, DataFrame, M.CompiledCriteria]:
     """Layout, decoded valid lines of every criteria file, compiled."""
     lay = layout(spark, tables_dir)
-    decoded = C.decode_criteria(all_criteria_lines(spark, tables_dir), lay)
+    decoded = C.load_decoded(all_criteria_lines(spark, tables_dir), lay)
     return lay, decoded, M.compile_criteria(decoded, lay)
 
 

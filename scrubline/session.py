@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # JSON with a repeated object key is a valid document whose last value wins.
 # Without this, Spark refuses such documents and the line would count as
@@ -16,3 +16,15 @@ def configure(spark: SparkSession) -> SparkSession:
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     return spark
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut a small intermediate result's lineage so that later jobs reuse it.
+
+    With a checkpoint folder on the session (the shared folder a cluster names
+    in spark.checkpoint.dir) the rows are written there, which survives the loss
+    of executors; otherwise they are persisted in executor memory and disk.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
