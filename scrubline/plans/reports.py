@@ -94,37 +94,31 @@ def envelope_shape_counts(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def entity_schema_counts(lines: DataFrame, layout: Layout) -> DataFrame:
-    """field_name, schema, entities, lines, well_formed."""
+    """field_name, schema, entities, lines, well_formed.
+
+    Each line contributes, per field and distinct schema, its entity count, so
+    one pass and one small aggregation give both counts.
+    """
     names = layout.json_fields
     parsed = parse_events(lines, layout, entity_fields=names).where("is_valid")
-    per_field = F.array(
-        *[
-            F.struct(
+
+    def per_schema(n: str) -> Column:
+        schemas = F.transform(entities_column(n), lambda e: e["schema"])
+        return F.transform(
+            F.array_distinct(schemas),
+            lambda s: F.struct(
                 F.lit(n).alias("field_name"),
-                F.transform(entities_column(n), lambda e: e["schema"]).alias("schemas"),
-            )
-            for n in names
-        ]
-    )
-    rows = parsed.select(F.inline(per_field))
-    entities = rows.select("field_name", F.explode("schemas").alias("schema")).groupBy("field_name", "schema").agg(
-        F.count(F.lit(1)).alias("entities")
-    )
-    line_counts = (
-        rows.select("field_name", F.explode(F.array_distinct("schemas")).alias("schema"))
-        .groupBy("field_name", "schema")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
-    joined = entities.join(
-        line_counts,
-        (entities["field_name"] == line_counts["field_name"]) & entities["schema"].eqNullSafe(line_counts["schema"]),
+                s.alias("schema"),
+                F.size(F.filter(schemas, lambda x: x.eqNullSafe(s))).alias("n"),
+            ),
+        )
+
+    rows = parsed.select(F.inline(F.concat(*[per_schema(n) for n in names])))
+    counts = rows.groupBy("field_name", "schema").agg(
+        F.sum("n").cast("bigint").alias("entities"), F.count(F.lit(1)).alias("lines")
     )
-    return joined.select(
-        entities["field_name"],
-        entities["schema"],
-        "entities",
-        "lines",
-        E.schema_key_parts(entities["schema"])["is_valid"].alias("well_formed"),
+    return counts.select(
+        "field_name", "schema", "entities", "lines", E.schema_key_parts(F.col("schema"))["is_valid"].alias("well_formed")
     )
 
 
@@ -188,7 +182,7 @@ def top_identifier_values(lines: DataFrame, layout: Layout, field_name: str, k:
     counted = parsed.select(
         F.when(F.col("is_valid"), text).alias("field_value"), F.lit(1).alias("one")
     ).groupBy("field_value").agg(F.count(F.lit(1)).alias("lines"))
-    total = counted.agg(F.sum("lines")).first()[0] or 0
+    total = lines.count()
     top = counted.where(F.col("field_value").isNotNull()).orderBy(F.desc("lines"), F.asc("field_value")).limit(k)
     order = Window.orderBy(F.desc("lines"), F.asc("field_value"))
     return top.select(
@@ -396,17 +390,23 @@ def _norm(text: Column) -> Column:
 
 
 def near_miss_criteria(compiled: CompiledCriteria, decoded: DataFrame, lines: DataFrame) -> DataFrame:
-    """Criteria with no exact hit whose value matches a candidate up to case and outer space."""
-    exact = compiled.criterion_hits(lines).select("file", "line_no").distinct()
-    misses = compiled.lines.join(exact, ["file", "line_no"], "left_anti").select(
-        "file", "line_no", "sel_id", "match_value", _norm(F.col("match_value")).alias("key")
-    )
+    """Criteria with no exact hit whose value matches a candidate up to case and outer space.
+
+    Candidates are joined to the criteria on the normalized text once; the same
+    rows tell exact hits (to rule a criterion out) from near ones.
+    """
+    crit = compiled.lines.select("file", "line_no", "sel_id", "match_value", _norm(F.col("match_value")).alias("key"))
     cands = compiled.candidate_rows(lines).select("value", "sel_id", "text", _norm(F.col("text")).alias("key"))
-    joined = cands.join(bounded_broadcast(misses), ["sel_id", "key"])
+    joined = cands.join(bounded_broadcast(crit), ["sel_id", "key"])
+    # Identical lines have identical candidates, so occurrences = rows / distinct texts.
     per_line = joined.groupBy("file", "line_no", "match_value", "value").agg(
-        (F.count(F.lit(1)) / F.count_distinct("text")).cast("bigint").alias("occurrences")
+        (F.count(F.lit(1)) / F.count_distinct("text")).cast("bigint").alias("occurrences"),
+        F.max(F.col("text") == F.col("match_value")).alias("exact"),
+    )
+    per_criterion = per_line.groupBy("file", "line_no", "match_value").agg(
+        F.max("exact").alias("exact"), F.sum("occurrences").alias("near_lines")
     )
-    return per_line.groupBy("file", "line_no", "match_value").agg(F.sum("occurrences").alias("near_lines"))
+    return per_criterion.where(~F.col("exact")).select("file", "line_no", "match_value", "near_lines")
 
 
 def retained_siblings_of_removed(flagged_with_ids: DataFrame) -> DataFrame:
