@@ -1,0 +1,40 @@
+"""Erase people's records from event archives with Spark DataFrame jobs."""
+
+from scrubline.errors import CriteriaError, ErasureError, GuardTripped, SettingsError
+from scrubline.functions.layout import Layout, Slot
+from scrubline.operators.criteria import decode_criteria, require_valid, validate_criteria
+from scrubline.operators.matching import compile_criteria
+from scrubline.plans.erase import (
+    erase,
+    erase_batches_in_turn,
+    erase_in_place,
+    erase_run_folders,
+    partition_check,
+    verify_erasure,
+)
+from scrubline.session import configure
+from scrubline.sources.archive import read_archive, read_archive_with_paths
+from scrubline.sources.criteria import read_criteria_files
+
+__all__ = [
+    "CriteriaError",
+    "ErasureError",
+    "GuardTripped",
+    "Layout",
+    "SettingsError",
+    "Slot",
+    "compile_criteria",
+    "configure",
+    "decode_criteria",
+    "erase",
+    "erase_batches_in_turn",
+    "erase_in_place",
+    "erase_run_folders",
+    "partition_check",
+    "read_archive",
+    "read_archive_with_paths",
+    "read_criteria_files",
+    "require_valid",
+    "validate_criteria",
+    "verify_erasure",
+]

@@ -70,3 +70,27 @@ def scratch_root(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for intermediate tables")
+
+
+def write_small(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file (a few bytes of state) at a new path."""
+    out = filesystem(spark, path).create(_jvm_path(spark, path), False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file written by `write_small`."""
+    fs = filesystem(spark, path)
+    p = _jvm_path(spark, path)
+    size = int(fs.getFileStatus(p).getLen())
+    stream = fs.open(p)
+    try:
+        buf = spark._jvm.java.io.ByteArrayOutputStream()
+        spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, buf, 4096, False)
+        data = bytes(buf.toByteArray())
+    finally:
+        stream.close()
+    return data[:size].decode("utf-8")

@@ -200,3 +200,21 @@ def test_stream_survives_a_restart(spark, archive, workdir):
         S.erase_stream(spark, criteria_df(spark, CRITERIA), watch, kept, ckpt, LAYOUT, removed_dir=gone).awaitTermination()
     assert values(S.read_batches(spark, kept)) == sorted(x for i, x in enumerate(lines) if i not in (3, 5, 6))
     assert len(values(S.read_batches(spark, gone))) == 3
+
+
+def test_new_requests_keep_the_archive_erased(spark, archive, workdir):
+    from scrubline.streaming import requests as RQ
+
+    root, lines = archive
+    inbox, out, ckpt = (f"{workdir}/{n}" for n in ("inbox", "out", "ckpt"))
+    arrivals = [
+        ("a.jsonl", [CRITERIA[0]]),
+        ("b.jsonl", ["{"]),
+        ("c.jsonl", CRITERIA[1:]),
+    ]
+    for name, text in arrivals:
+        write_tree(inbox, {name: text})
+        RQ.erase_on_new_requests(spark, inbox, root, out, ckpt, 0.5, LAYOUT).awaitTermination()
+    assert values(RQ.read_current(spark, root, out)) == sorted(x for i, x in enumerate(lines) if i not in (3, 5, 6))
+    assert os.path.isdir(f"{out}/rejected")
+    assert values(read_archive(spark, root)) == sorted(lines)
