@@ -52,19 +52,24 @@ def parse_events(lines: DataFrame, layout: Layout, entity_fields: Iterable[str]
         with_fields,
         **{doc_column(s.name): wrapped_json(present(slot_text(fields, s.position))) for s in json_slots},
     )
-    checks: list[tuple[int, Column]] = []
+    # Each slot's verdict is bound once: under a short-circuit AND or a CASE
+    # branch Spark would not share it between is_valid and bad_slot.
+    checks: dict[str, Column] = {}
     for s in layout.typed_slots:
         text = present(slot_text(fields, s.position))
         wrapped = F.col(doc_column(s.name)) if s.type == "json" else None
-        checks.append((s.position, text.isNull() | decodes_as(text, s.type, wrapped)))
+        checks[f"_ok_{s.position}"] = text.isNull() | decodes_as(text, s.type, wrapped)
+    with_checks = bind(with_docs, **checks)
     count_ok = F.size(fields) == len(layout)
     is_valid = count_ok
     bad_slot = F.when(~count_ok, F.lit(None).cast("int"))
-    for position, ok in checks:
+    for s in layout.typed_slots:
+        ok = F.col(f"_ok_{s.position}")
         is_valid = is_valid & ok
-        bad_slot = bad_slot.when(~ok, F.lit(position))
-    parsed = with_docs.select(
-        "*",
+        bad_slot = bad_slot.when(~ok, F.lit(s.position))
+    keep = [c for c in with_checks.columns if not c.startswith("_ok_")]
+    parsed = with_checks.select(
+        *keep,
         F.size(fields).alias("field_count"),
         is_valid.alias("is_valid"),
         bad_slot.alias("bad_slot"),
