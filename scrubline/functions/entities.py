@@ -70,13 +70,23 @@ def envelope_entities(wrapped: Column, doc_prefix: str = "$[0]") -> Column:
         lambda x: x["ent"].isNotNull(),
     )
     raw = F.coalesce(from_array, from_object)
-    return F.transform(
-        raw,
-        lambda x: F.struct(
-            x["position"].alias("position"),
-            json_string(x["ent"]["schema"]).alias("schema"),
-            x["ent"]["data"].alias("data"),
-        ),
+    return F.transform(raw, lambda x: _entity(x["position"], json_string(x["ent"]["schema"]), x["ent"]["data"]))
+
+
+def _entity(position: Column, schema: Column, data: Column) -> Column:
+    """The entity struct, with its schema key parsed once for every criterion.
+
+    `prefix` is `iglu:<vendor>/<name>/<format>/` and `version` the three
+    numbers, both null unless the key is well formed.
+    """
+    well_formed = F.coalesce(schema.rlike(KEY_PATTERN), F.lit(False))
+    numbers = F.transform(F.split(F.regexp_extract(schema, r"/([^/]*)$", 1), "-", -1), lambda x: x.try_cast("int"))
+    return F.struct(
+        position.alias("position"),
+        schema.alias("schema"),
+        data.alias("data"),
+        F.when(well_formed, F.regexp_extract(schema, r"^(.*/)[^/]*$", 1)).alias("prefix"),
+        F.when(well_formed, numbers).alias("version"),
     )
 
 
@@ -145,6 +155,20 @@ class SchemaCriterion:
             parts.append(None if p == "*" else (int(p) if int(p) <= _INT_MAX else -1))
         return cls(m.group(1), m.group(2), m.group(3), tuple(parts))
 
+    @property
+    def prefix(self) -> str:
+        return f"iglu:{self.vendor}/{self.name}/{self.format}/"
+
+    def fits_entity(self, entity: Column) -> Column:
+        """Test an entity struct from `envelope_entities` against this criterion."""
+        if any(p == -1 for p in self.version):
+            return F.lit(False)
+        test = entity["prefix"] == F.lit(self.prefix)
+        for i, want in enumerate(self.version):
+            number = F.get(entity["version"], i)
+            test = test & (number.isNotNull() if want is None else (number == F.lit(want)))
+        return F.coalesce(test, F.lit(False))
+
     def fits(self, schema: Column) -> Column:
         """Literal test of an entity's schema text against this criterion."""
         if any(p == -1 for p in self.version):

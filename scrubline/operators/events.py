@@ -126,4 +126,5 @@ def entity_rows(lines: DataFrame, layout: Layout, fields: Iterable[str] | None =
         ]
     )
     by_field = parsed.select("value", F.inline(per_field))
-    return by_field.select("value", "field_name", F.inline("entities"))
+    rows = by_field.select("value", "field_name", F.inline("entities"))
+    return rows.select("value", "field_name", "position", "schema", "data")

@@ -152,7 +152,7 @@ class CompiledCriteria:
         crit, path = s.criterion, s.spark_path
         return _exists_entity(
             F.col(entities_column(s.field_name)),
-            lambda e: crit.fits(e["schema"]) & E.string_in(e["data"], path, values),
+            lambda e: crit.fits_entity(e) & E.string_in(e["data"], path, values),
         )
 
     def hit_predicate(self) -> Column:
@@ -170,7 +170,7 @@ class CompiledCriteria:
             text = present(slot_text(F.col(FIELDS), self.layout[s.field_name].position))
             return F.array(F.struct(sel.alias("sel_id"), text.alias("text")))
         crit, path = s.criterion, s.spark_path
-        fitting = F.filter(F.col(entities_column(s.field_name)), lambda e: crit.fits(e["schema"]))
+        fitting = F.filter(F.col(entities_column(s.field_name)), lambda e: crit.fits_entity(e))
         return F.transform(fitting, lambda e: F.struct(sel.alias("sel_id"), E.string_at(e["data"], path).alias("text")))
 
     def candidates(self) -> Column:
@@ -263,11 +263,11 @@ def _json_selector_match(lines, layout, field_name, schema_criterion, json_path,
     ents = F.col(entities_column(field_name))
     literal = _value_literals(values)
     if literal is not None:
-        hit = _exists_entity(ents, lambda e: crit.fits(e["schema"]) & E.string_in(e["data"], path, literal))
+        hit = _exists_entity(ents, lambda e: crit.fits_entity(e) & E.string_in(e["data"], path, literal))
         return parsed.where(wanted & hit).select("value")
     texts = F.array_distinct(
         F.filter(
-            F.transform(F.filter(ents, lambda e: crit.fits(e["schema"])), lambda e: E.string_at(e["data"], path)),
+            F.transform(F.filter(ents, lambda e: crit.fits_entity(e)), lambda e: E.string_at(e["data"], path)),
             lambda t: t.isNotNull(),
         )
     )

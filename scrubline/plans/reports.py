@@ -352,7 +352,7 @@ def path_value_index(compiled: CompiledCriteria, lines: DataFrame) -> DataFrame:
 
 def _coverage_arrays(s) -> tuple[Column, Column]:
     crit, path = s.criterion, s.spark_path
-    fitting = F.filter(F.col(entities_column(s.field_name)), lambda e: crit.fits(e["schema"]))
+    fitting = F.filter(F.col(entities_column(s.field_name)), lambda e: crit.fits_entity(e))
     strings = F.filter(fitting, lambda e: E.string_at(e["data"], path).isNotNull())
     return fitting, strings
 
