@@ -122,10 +122,11 @@ class CompiledCriteria:
         estimate = sum(int(r.n) for r in sel_rows)
         self.literal: dict[int, list[str]] | None = None
         if estimate <= literal_cap * 2:
-            exact = self.values.count()
-            if exact <= literal_cap:
+            # One bounded collect decides the form: more than the cap means a join.
+            rows = self.values.limit(literal_cap + 1).collect()
+            if len(rows) <= literal_cap:
                 grouped: dict[int, list[str]] = {s.sel_id: [] for s in self.selectors}
-                for r in self.values.collect():
+                for r in rows:
                     grouped[r.sel_id].append(r.match_value)
                 self.literal = {k: sorted(v) for k, v in grouped.items()}
 
