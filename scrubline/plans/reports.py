@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from scrubline.functions import entities as E
 from scrubline.functions.fields import TIMESTAMP_FORMAT, present, slot_text
 from scrubline.functions.layout import Layout
-from scrubline.operators.criteria import CRITERION, DECODED, SELECTOR
+from scrubline.operators.criteria import DECODED, SELECTOR
 from scrubline.operators.events import (
     FIELDS,
     doc_column,
