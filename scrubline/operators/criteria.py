@@ -20,7 +20,7 @@ from scrubline.errors import CriteriaError
 from scrubline.functions import entities as E
 from scrubline.functions.fields import bind, json_document_ok, wrapped_json
 from scrubline.functions.layout import Layout
-from scrubline.session import configure, materialize
+from scrubline.session import configure, materialize, spread
 
 # Schema key every criteria line must declare.
 CRITERIA_SCHEMA = "iglu:com.acme.privacy/removal_criteria/jsonschema/1-0-0"
@@ -53,7 +53,7 @@ def check_criteria(lines: DataFrame, layout: Layout, criteria_schema: str = CRIT
     """
     configure(lines.sparkSession)
     value = F.col("value")
-    lines = bind(lines, _doc=wrapped_json(value))
+    lines = bind(spread(lines), _doc=wrapped_json(value))
     doc = F.col("_doc")
     # Every member the rules look at, with its JSON type and text, is read once.
     members = {"": "_t_root", ".schema": "_t_schema", ".data": "_t_data"}

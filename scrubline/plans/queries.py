@@ -20,7 +20,8 @@ from scrubline.operators import guard as G
 from scrubline.operators import matching as M
 from scrubline.plans import exposure as X
 from scrubline.plans import reports as R
-from scrubline.sources.archive import folder_of, spread
+from scrubline.session import spread
+from scrubline.sources.archive import folder_of
 from scrubline.sources.criteria import criteria_from_table
 
 # Criteria files an erasure runs with: the request batches whose lines all pass

@@ -28,3 +28,17 @@ def materialize(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input that arrives in fewer partitions than there are task slots.
+
+    A table stored as one or two large row groups, or a single criteria file,
+    is read by one or two tasks, which would then do all the per-row parsing
+    alone. An input with at least as many splits as slots, such as any real
+    archive, is returned as it is.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -39,16 +39,3 @@ def read_archive_with_paths(spark: SparkSession, root: str) -> DataFrame:
     lines = read_archive(spark, root)
     with_path = lines.select(relative_path(spark, root).alias("path"), "value")
     return with_path.select("path", folder_of(F.col("path")).alias("folder"), "value")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that arrives in fewer partitions than there are task slots.
-
-    A table stored as one or two large row groups is read by one or two tasks,
-    which would then parse every line alone. A scan of a real archive has far
-    more splits than slots, and is returned as it is.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
