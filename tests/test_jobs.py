@@ -218,3 +218,10 @@ def test_new_requests_keep_the_archive_erased(spark, archive, workdir):
     assert values(RQ.read_current(spark, root, out)) == sorted(x for i, x in enumerate(lines) if i not in (3, 5, 6))
     assert os.path.isdir(f"{out}/rejected")
     assert values(read_archive(spark, root)) == sorted(lines)
+
+
+def test_join_form_erasure_writes_the_same_outputs(spark, archive, workdir):
+    root, lines = archive
+    J.erase(spark, criteria_df(spark, CRITERIA), root, f"{workdir}/kept", 0.5, LAYOUT, removed_dir=f"{workdir}/gone", literal_cap=0)
+    assert values(read_lines(spark, f"{workdir}/gone")) == sorted([lines[3], lines[5], lines[6]])
+    assert len(values(read_lines(spark, f"{workdir}/kept"))) == 6
