@@ -1,0 +1,26 @@
+"""Connected components of a graph whose links are rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scrubline.llm.text import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """node and component (smallest node that links reach) for every node of links (a, b).
+
+    Each turn gives a node the smallest component among its neighbours', then follows that
+    component's own one, so long chains take few turns. Counts and sums only reach the driver.
+    """
+    links = stored(links.select("a", "b").union(links.select("b", "a")).toDF("node", "neighbour").distinct())
+    found = stored(links.groupBy("node").agg(F.least(F.min("neighbour"), F.first("node")).alias("component")))
+    while True:
+        near = links.join(found.select(F.col("node").alias("neighbour"), "component"), "neighbour").groupBy("node").agg(F.min("component").alias("near"))
+        step = found.join(near, "node").select("node", F.col("component").alias("before"), F.least("component", "near").alias("via"))
+        jump = found.select(F.col("node").alias("via"), F.col("component").alias("beyond"))
+        moved = stored(step.join(jump, "via").select("node", "before", F.least("via", "beyond").alias("component")))
+        found = moved.select("node", "component")
+        if moved.where("component < before").isEmpty():
+            return found
