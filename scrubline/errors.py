@@ -11,15 +11,17 @@ class CriteriaError(ErasureError):
     """One or more criteria lines are unusable; nothing was read or written.
 
     `count` is the number of bad lines, `lines` the first of them as
-    (file, line_no, errors) and `errors` a DataFrame holding all of them.
+    (file, line_no, errors) and `errors` a DataFrame holding all of them. When
+    `lines` is not all of them, `folder` holds the full list as JSON lines.
     """
 
-    def __init__(self, count: int, lines: list[tuple[str, int, list[str]]], errors=None):
+    def __init__(self, count: int, lines: list[tuple[str, int, list[str]]], errors=None, folder: str | None = None):
         self.count = count
         self.lines = lines
         self.errors = errors
+        self.folder = folder
         shown = "\n".join(f"  {f}:{n}: {'; '.join(errs)}" for f, n, errs in lines)
-        more = "" if count <= len(lines) else f"\n  ... and {count - len(lines)} more"
+        more = "" if count <= len(lines) else f"\n  ... and {count - len(lines)} more; all are listed in {folder}"
         super().__init__(f"{count} invalid criteria line(s):\n{shown}{more}")
 
 

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 ENTITY_STRUCT = "struct<schema: variant, data: variant>"
 
-KEY_PATTERN = r"^iglu:([^/]+)/([^/]+)/([^/]+)/([0-9]+)-([0-9]+)-([0-9]+)$"
-CRITERION_PATTERN = r"^iglu:([^/]+)/([^/]+)/([^/]+)/([0-9]+|\*)-([0-9]+|\*)-([0-9]+|\*)$"
+# "\z" is the very end of a text; "$" would also accept a line end after the match.
+KEY_PATTERN = r"^iglu:([^/]+)/([^/]+)/([^/]+)/([0-9]+)-([0-9]+)-([0-9]+)\z"
+CRITERION_PATTERN = r"^iglu:([^/]+)/([^/]+)/([^/]+)/([0-9]+|\*)-([0-9]+|\*)-([0-9]+|\*)\z"
 # '$' then steps: .name (letters, digits, '_'), ['text'] or [digits].
-PATH_PATTERN = r"^\$(\.[\p{L}\p{N}_]+|\['[^']*'\]|\[[0-9]+\])*$"
+PATH_PATTERN = r"^\$(\.[\p{L}\p{N}_]+|\['[^']*'\]|\[[0-9]+\])*\z"
 
 _CRITERION_RE = re.compile(r"iglu:([^/]+)/([^/]+)/([^/]+)/([0-9]+|\*)-([0-9]+|\*)-([0-9]+|\*)", re.S)
 _STEP_RE = re.compile(r"\.([^\W]+)|\['([^']*)'\]|\[([0-9]+)\]")
@@ -176,7 +177,7 @@ class SchemaCriterion:
         prefix = f"iglu:{self.vendor}/{self.name}/{self.format}/"
         rest = F.substring(schema, len(prefix) + 1, _INT_MAX)
         parts = F.split(rest, "-", -1)
-        test = schema.startswith(prefix) & rest.rlike(r"^[0-9]+-[0-9]+-[0-9]+$")
+        test = schema.startswith(prefix) & rest.rlike(r"^[0-9]+-[0-9]+-[0-9]+\z")
         for i, want in enumerate(self.version):
             number = F.get(parts, i).try_cast("int")
             test = test & (number.isNotNull() if want is None else (number == F.lit(want)))

@@ -13,6 +13,8 @@ together. Messages never quote the value to be erased.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from scrubline.functions import entities as E
 from scrubline.functions.fields import bind, json_document_ok, wrapped_json
 from scrubline.functions.layout import Layout
 from scrubline.session import configure, materialize, spread
+from scrubline.sources import storage
 
 # Schema key every criteria line must declare.
 CRITERIA_SCHEMA = "iglu:com.acme.privacy/removal_criteria/jsonschema/1-0-0"
@@ -35,7 +38,7 @@ KIND_KEYS = {
     "json": ["fieldName", "schemaCriterion", "jsonPath", VALUE_KEY],
 }
 
-# How many bad lines the gate's message lists; the exception carries them all.
+# How many bad lines the gate's message lists; a longer list is written to a folder that it names.
 REPORTED_ERRORS = 1000
 
 # Empty, or only spaces, tabs, line ends, vertical tabs or form feeds.
@@ -161,21 +164,25 @@ def criteria_errors(lines: DataFrame, layout: Layout) -> DataFrame:
     return check_criteria(lines, layout).where(~F.col("valid") & ~F.col("blank")).select("file", "line_no", "errors")
 
 
-def require_valid(lines: DataFrame, layout: Layout) -> DataFrame:
+def require_valid(lines: DataFrame, layout: Layout, criteria_schema: str = CRITERIA_SCHEMA) -> DataFrame:
     """The gate: decoded criteria if every non-blank line is valid, else raise.
 
     Runs one job over the criteria only, so a bad batch stops the caller before
-    it reads any event. The exception lists every bad line (up to
-    `REPORTED_ERRORS` in its message) and carries them all as a DataFrame.
+    it reads any event. The exception lists every bad line; beyond
+    `REPORTED_ERRORS` it names the folder that holds the full list as JSON.
     """
     checked = materialize(
-        check_criteria(lines, layout).where(~F.col("blank")).select("file", "line_no", "valid", "errors", *CRITERION)
+        check_criteria(lines, layout, criteria_schema).where(~F.col("blank")).select("file", "line_no", "valid", "errors", *CRITERION)
     )
     bad = checked.where(~F.col("valid")).select("file", "line_no", "errors")
     stats = checked.agg(F.count_if(~F.col("valid")).alias("bad")).first()
     if stats["bad"]:
+        folder = None
+        if stats["bad"] > REPORTED_ERRORS:
+            folder = f"{storage.scratch_root(lines.sparkSession)}/criteria-errors-{uuid.uuid4().hex}"
+            bad.write.json(folder)
         shown = bad.orderBy("file", "line_no").limit(REPORTED_ERRORS).collect()
-        raise CriteriaError(int(stats["bad"]), [(r.file, r.line_no, list(r.errors)) for r in shown], bad)
+        raise CriteriaError(int(stats["bad"]), [(r.file, r.line_no, list(r.errors)) for r in shown], bad, folder)
     return checked.where("valid").select(*DECODED)
 
 

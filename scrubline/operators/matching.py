@@ -91,10 +91,8 @@ class CompiledCriteria:
     def __init__(self, decoded: DataFrame, layout: Layout, literal_cap: int = LITERAL_CAP):
         self.layout = layout
         self.spark = decoded.sparkSession
-        # Empty field values can never match a (non-empty) slot.
-        usable = decoded.where((F.col("kind") == "json") | (F.col("match_value") != ""))
         sel_rows = (
-            usable.groupBy(*SELECTOR)
+            decoded.groupBy(*SELECTOR)
             .agg(F.approx_count_distinct("match_value").alias("n"))
             .limit(MAX_SELECTORS + 1)
             .collect()
@@ -112,11 +110,11 @@ class CompiledCriteria:
         )
         cond = reduce(
             lambda a, b: a & b,
-            [usable[c].eqNullSafe(sel_df[c]) for c in SELECTOR],
+            [decoded[c].eqNullSafe(sel_df[c]) for c in SELECTOR],
         )
         # Criteria lines with their selector id: (file, line_no, sel_id, <criterion>).
-        self.lines = usable.join(F.broadcast(sel_df), cond).select(
-            "file", "line_no", "sel_id", *[usable[c] for c in CRITERION]
+        self.lines = decoded.join(F.broadcast(sel_df), cond).select(
+            "file", "line_no", "sel_id", *[decoded[c] for c in CRITERION]
         )
         self.values = self.lines.select("sel_id", "match_value").distinct()
         estimate = sum(int(r.n) for r in sel_rows)
@@ -148,7 +146,7 @@ class CompiledCriteria:
         if not values or not s.can_match():
             return F.lit(False)
         if s.kind == "field":
-            text = slot_text(F.col(FIELDS), self.layout[s.field_name].position)
+            text = present(slot_text(F.col(FIELDS), self.layout[s.field_name].position))  # an empty slot matches nothing
             return F.coalesce(text.isin(values), F.lit(False))
         crit, path = s.criterion, s.spark_path
         return _exists_entity(
@@ -272,7 +270,9 @@ def _json_selector_match(lines, layout, field_name, schema_criterion, json_path,
             lambda t: t.isNotNull(),
         )
     )
-    rows = parsed.where(wanted).select("value", F.monotonically_increasing_id().alias("_occ"), F.explode(texts).alias("_t"))
+    # lines are numbered before their texts part, so that a line stays one line
+    numbered = parsed.where(wanted).select("value", F.monotonically_increasing_id().alias("_occ"), texts.alias("_texts"))
+    rows = numbered.select("value", "_occ", F.explode("_texts").alias("_t"))
     table = values.select(F.col(values.columns[0]).alias("_v")).distinct()
     hits = rows.join(bounded_broadcast(table), rows["_t"] == table["_v"], "left_semi")
     return hits.dropDuplicates(["_occ"]).select("value")

@@ -198,9 +198,9 @@ def _json_strings(data: Column) -> Column:
 
     The variant is rendered as compact JSON and scanned token by token: a
     string followed by ':' is a member name. Escapes are decoded by parsing the
-    token as a JSON string.
+    token as a JSON string. The possessive repeat keeps long strings off the stack.
     """
-    token = r'"((?:[^"\\]|\\.)*)"(:?)'
+    token = r'"((?:[^"\\]|\\.)*+)"(:?)'
     text = F.to_json(data)
     contents = F.regexp_extract_all(text, F.lit(token), 1)
     colons = F.regexp_extract_all(text, F.lit(token), 2)

@@ -15,8 +15,11 @@ from scrubline.sources import storage
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    """value: each line of every file below `root`, without its line end."""
-    return spark.read.option("recursiveFileLookup", "true").text(root)
+    """value: each line of every file below `root`, without its line end.
+
+    Only a line feed ends a line; a carriage return is part of it.
+    """
+    return spark.read.option("recursiveFileLookup", "true").text(root, lineSep="\n")
 
 
 def relative_path(spark: SparkSession, root: str) -> Column:

@@ -31,7 +31,7 @@ def read_criteria_files(spark: SparkSession, files: Sequence[str], base: str | N
     lookup = spark.createDataFrame(
         [(storage.encoded_path(spark, p), n) for p, n in zip(paths, names)], "encoded string, file string"
     )
-    raw = spark.read.text(paths).select(
+    raw = spark.read.text(paths, lineSep="\n").select(
         "value",
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),

@@ -31,4 +31,4 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read back a flat folder written by `write_lines`."""
-    return spark.read.text(folder)
+    return spark.read.text(folder, lineSep="\n")

@@ -100,3 +100,10 @@ def test_dedup_and_selectors(spark):
     sel = {r.field_name: (list(r.match_values), r.value_count, r.lines) for r in C.group_selectors(decoded).collect()}
     assert sel["user_ipaddress"] == (["B", "a", "b"], 3, 4)
     assert sel["unstruct_event"] == ([EMAIL], 1, 1)
+
+
+def test_a_line_end_is_no_part_of_a_path_or_criterion(spark):
+    good = "iglu:com.acme.mail/page/jsonschema/1-0-0"
+    lines = [json_criterion("contexts", good, "$.a\n", "x"), json_criterion("contexts", good + "\n", "$.a", "x"), json_criterion("contexts", good, "$.a", "x")]
+    checked = C.validate_criteria(criteria_df(spark, lines), LAYOUT).orderBy("line_no")
+    assert [r.valid for r in checked.collect()] == [False, False, True]

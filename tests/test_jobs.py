@@ -11,48 +11,51 @@ from scrubline.sources.criteria import read_criteria_files
 from scrubline.sources.sinks import read_lines
 from scrubline.streaming import erase_stream as S
 
-# Made-up addresses, for the tests only.
-IP_D = "10.9.0.4"
-MAIL = "gone@example.org"
-UNSUB = "iglu:com.acme.mail/recipient_unsubscribed/jsonschema/1-0-*"
-WEB = "iglu:com.acme.mail/web_page/jsonschema/1-0-0"
-
-
-def nine_lines():
-    """A nine-line archive: field, object and array matches among near misses."""
-    def mail(name, ip, recipient, contexts="", event_id=None):
-        return line(
-            ip=ip,
-            unstruct=envelope(entity(name, {"recipient": recipient, "attachmentCount": 0})),
-            contexts=contexts,
-            event_id=event_id or name,
-        )
-
+# Made-up people, for the tests only.
+HOME = "10.77.3.9"
+READER = "reader-41@example.net"
+SIGNUP = "iglu:com.acme.mail/newsletter_signup/jsonschema/2-0-*"
+BUYER = "iglu:com.acme.mail/buyer/jsonschema/1-*-*"
+
+
+def shop_lines():
+    """Two weeks of a small web shop. The lines of GONE belong to the person to erase."""
+    signup = lambda who, version: line(unstruct=envelope(entity("newsletter_signup", {"to": who}, version)), event_id=f"s{version}{who[:1]}")
+    basket = lambda *held: line(contexts=envelope(list(held)), event_id=f"b{len(held)}")
+    buyer = lambda who: entity("buyer", {"contact": {"mail": who}}, "1-2-0")
     return [
-        mail("message_delivered", "a", "hash"),
-        mail("message_dropped", "b", MAIL),
-        mail("message_bounced", "c", MAIL),
-        mail("message_clicked", IP_D, MAIL),
-        mail("message_complained", "e", MAIL),
-        mail("recipient_unsubscribed", "f", MAIL),
-        mail("message_opened", "g", "hash", contexts=envelope([entity("web_page", {"id": "P"})]), event_id="same"),
-        mail("message_opened", "g", "hash", event_id="same"),
-        line(ip="g", event_id="same"),
+        line(ip="10.77.3.8", event_id="visit"),
+        signup(READER, "2-0-1"),
+        basket(entity("parcel", {"weight": 3}), buyer(READER)),
+        line(ip=HOME, event_id="visit"),
+        signup(READER, "1-0-0"),  # an older form that the request leaves out
+        basket(entity("parcel", {"contact": {"mail": READER}})),
+        line(ip=HOME, event_id="visit"),  # sent twice
+        basket(buyer(READER.upper())),
+        line(ip=HOME, event_id="broken", txn_id="none"),
+        signup("other@example.net", "2-0-0"),
+        line(event_id="visit"),
+        basket(),
     ]
 
 
+GONE = (1, 2, 3, 6)
 CRITERIA = [
-    field_criterion("user_ipaddress", IP_D),
-    json_criterion("unstruct_event", UNSUB, "$.recipient", MAIL),
-    json_criterion("contexts", WEB, "$.id", "P"),
+    field_criterion("user_ipaddress", HOME),
+    json_criterion("unstruct_event", SIGNUP, "$.to", READER),
+    json_criterion("contexts", BUYER, "$.contact.mail", READER),
 ]
 
 
+def kept(lines, among=range(12)):
+    return [lines[i] for i in among if i not in GONE]
+
+
 @pytest.fixture
 def archive(workdir):
     root = os.path.join(workdir, "archive")
-    lines = nine_lines()
-    write_tree(root, {"run=1/part-0.tsv": lines[:4], "run=2/part-0.tsv": lines[4:7], "plain/part-1.tsv": lines[7:8], "top.tsv": lines[8:]})
+    lines = shop_lines()
+    write_tree(root, {"run=1/part-0.tsv": lines[:3], "run=2/part-0.tsv": lines[3:7], "plain/part-1.tsv": lines[7:8], "top.tsv": lines[8:]})
     return root, lines
 
 
@@ -64,13 +67,12 @@ def test_reads_every_file_at_any_depth(spark, archive):
     assert folders == {"run=1", "run=2", "plain", ""}
 
 
-def test_erase_removes_three_and_keeps_six(spark, archive, workdir):
+def test_erase_parts_the_archive(spark, archive, workdir):
     root, lines = archive
     result = J.erase(spark, criteria_df(spark, CRITERIA), root, f"{workdir}/kept", 0.5, LAYOUT, removed_dir=f"{workdir}/gone")
-    removed, kept = values(read_lines(spark, f"{workdir}/gone")), values(read_lines(spark, f"{workdir}/kept"))
-    assert removed == sorted([lines[3], lines[5], lines[6]])
-    assert sorted(removed + kept) == sorted(lines)
-    assert result.verdict.matched_lines == 3 and result.written
+    assert values(read_lines(spark, f"{workdir}/gone")) == sorted(lines[i] for i in GONE)
+    assert values(read_lines(spark, f"{workdir}/kept")) == sorted(kept(lines))
+    assert result.verdict.matched_lines == 4 and result.written
     assert [os.path.isdir(os.path.join(workdir, "kept", x)) for x in os.listdir(f"{workdir}/kept")] == [False] * len(os.listdir(f"{workdir}/kept"))
     # A second erasure of the retained lines removes nothing.
     again = J.verify_erasure(spark, read_lines(spark, f"{workdir}/kept"), criteria_df(spark, CRITERIA), LAYOUT)
@@ -89,9 +91,9 @@ def test_guard_trips_and_writes_nothing(spark, archive, workdir):
 def test_guard_trips_on_equality(spark, archive, workdir):
     root, _ = archive
     with pytest.raises(GuardTripped):
-        J.erase(spark, criteria_df(spark, CRITERIA), root, f"{workdir}/kept", 3 / 9, LAYOUT)
+        J.erase(spark, criteria_df(spark, CRITERIA), root, f"{workdir}/kept", 4 / 12, LAYOUT)
     result = J.erase(spark, criteria_df(spark, CRITERIA), root, f"{workdir}/kept2", 0.34, LAYOUT)
-    assert result.written and len(values(read_lines(spark, f"{workdir}/kept2"))) == 6
+    assert result.written and len(values(read_lines(spark, f"{workdir}/kept2"))) == 8
 
 
 def test_limit_zero_trips_and_empty_archive_passes(spark, workdir):
@@ -109,7 +111,7 @@ def test_report_row_without_writing(spark, archive, workdir):
     root, _ = archive
     result = J.erase(spark, criteria_df(spark, CRITERIA), root, f"{workdir}/k", 0.1, LAYOUT, raise_on_trip=False)
     row = result.report(spark).first()
-    assert (row.total_lines, row.removed_lines, row.retained_lines, row.passed) == (9, 3, 6, False)
+    assert (row.total_lines, row.removed_lines, row.retained_lines, row.passed) == (12, 4, 8, False)
     assert not os.path.exists(f"{workdir}/k")
 
 
@@ -149,14 +151,16 @@ def test_criteria_files_are_numbered(spark, workdir):
         read_criteria_files(spark, ["requests/missing.jsonl"], base).collect()
 
 
+def retained_by_folder(lines):
+    folders = {"run=1": range(3), "run=2": range(3, 7), "plain": range(7, 8), "": range(8, 12)}
+    return sorted((folder, x) for folder, own in folders.items() for x in kept(lines, own))
+
+
 def test_run_folders_keep_their_layout(spark, archive, workdir):
     root, lines = archive
     J.erase_run_folders(spark, criteria_df(spark, CRITERIA), root, f"{workdir}/out", 0.5, LAYOUT)
     got = sorted((r.folder, r.value) for r in read_archive_with_paths(spark, f"{workdir}/out").collect())
-    want = sorted(
-        [("run=1", x) for x in lines[:3]] + [("run=2", lines[4])] + [("plain", lines[7]), ("", lines[8])]
-    )
-    assert got == want
+    assert got == retained_by_folder(lines)
 
 
 def test_in_place_replaces_only_touched_folders(spark, archive, workdir):
@@ -165,8 +169,8 @@ def test_in_place_replaces_only_touched_folders(spark, archive, workdir):
     J.erase_in_place(spark, criteria_df(spark, CRITERIA), root, 0.5, f"{workdir}/old", LAYOUT, removed_dir=f"{workdir}/gone")
     assert open(os.path.join(root, "plain/part-1.tsv"), "rb").read() == before
     got = sorted((r.folder, r.value) for r in read_archive_with_paths(spark, root).collect())
-    assert got == sorted([("run=1", x) for x in lines[:3]] + [("run=2", lines[4]), ("plain", lines[7]), ("", lines[8])])
-    assert len(values(read_lines(spark, f"{workdir}/gone"))) == 3
+    assert got == retained_by_folder(lines)
+    assert len(values(read_lines(spark, f"{workdir}/gone"))) == 4
 
 
 def test_batches_stop_at_the_first_bad_file(spark, archive, workdir):
@@ -174,7 +178,7 @@ def test_batches_stop_at_the_first_bad_file(spark, archive, workdir):
     batches = [criteria_df(spark, CRITERIA[:1]), criteria_df(spark, CRITERIA[1:]), criteria_df(spark, ["{"]), criteria_df(spark, [])]
     run = J.erase_batches_in_turn(spark, batches, root, f"{workdir}/rounds", 0.5, LAYOUT)
     assert run.rounds_completed == 2 and isinstance(run.stopped_by, CriteriaError)
-    assert values(read_archive(spark, run.final_dir)) == sorted(x for i, x in enumerate(lines) if i not in (3, 5, 6))
+    assert values(read_archive(spark, run.final_dir)) == sorted(kept(lines))
 
 
 def test_guard_row(spark, archive):
@@ -185,21 +189,21 @@ def test_guard_row(spark, archive):
     compiled = M.compile_criteria(C.require_valid(criteria_df(spark, CRITERIA), LAYOUT), LAYOUT)
     flagged = compiled.flag(read_archive(spark, root), keep=["value"])
     row = G.guard_row(G.match_stats(flagged), 1 / 3).first()
-    assert (row.total_lines, row.matched_lines, row.tripped) == (9, 3, True)
+    assert (row.total_lines, row.matched_lines, row.tripped) == (12, 4, True)
 
 
 def test_stream_survives_a_restart(spark, archive, workdir):
     root, lines = archive
-    watch, kept, gone, ckpt = (f"{workdir}/{n}" for n in ("watch", "kept", "gone", "ckpt"))
+    watch, rest, gone, ckpt = (f"{workdir}/{n}" for n in ("watch", "kept", "gone", "ckpt"))
     files = sorted(["run=1/part-0.tsv", "run=2/part-0.tsv", "plain/part-1.tsv", "top.tsv"])
     for wave in (files[:2], files[2:], []):
         for rel in wave:
             os.makedirs(os.path.dirname(os.path.join(watch, rel)) or watch, exist_ok=True)
             with open(os.path.join(root, rel), "rb") as src, open(os.path.join(watch, rel), "wb") as dst:
                 dst.write(src.read())
-        S.erase_stream(spark, criteria_df(spark, CRITERIA), watch, kept, ckpt, LAYOUT, removed_dir=gone).awaitTermination()
-    assert values(S.read_batches(spark, kept)) == sorted(x for i, x in enumerate(lines) if i not in (3, 5, 6))
-    assert len(values(S.read_batches(spark, gone))) == 3
+        S.erase_stream(spark, criteria_df(spark, CRITERIA), watch, rest, ckpt, LAYOUT, removed_dir=gone).awaitTermination()
+    assert values(S.read_batches(spark, rest)) == sorted(kept(lines))
+    assert len(values(S.read_batches(spark, gone))) == 4
 
 
 def test_new_requests_keep_the_archive_erased(spark, archive, workdir):
@@ -215,7 +219,7 @@ def test_new_requests_keep_the_archive_erased(spark, archive, workdir):
     for name, text in arrivals:
         write_tree(inbox, {name: text})
         RQ.erase_on_new_requests(spark, inbox, root, out, ckpt, 0.5, LAYOUT).awaitTermination()
-    assert values(RQ.read_current(spark, root, out)) == sorted(x for i, x in enumerate(lines) if i not in (3, 5, 6))
+    assert values(RQ.read_current(spark, root, out)) == sorted(kept(lines))
     assert os.path.isdir(f"{out}/rejected")
     assert values(read_archive(spark, root)) == sorted(lines)
 
@@ -223,5 +227,87 @@ def test_new_requests_keep_the_archive_erased(spark, archive, workdir):
 def test_join_form_erasure_writes_the_same_outputs(spark, archive, workdir):
     root, lines = archive
     J.erase(spark, criteria_df(spark, CRITERIA), root, f"{workdir}/kept", 0.5, LAYOUT, removed_dir=f"{workdir}/gone", literal_cap=0)
-    assert values(read_lines(spark, f"{workdir}/gone")) == sorted([lines[3], lines[5], lines[6]])
-    assert len(values(read_lines(spark, f"{workdir}/kept"))) == 6
+    assert values(read_lines(spark, f"{workdir}/gone")) == sorted(lines[i] for i in GONE)
+    assert len(values(read_lines(spark, f"{workdir}/kept"))) == 8
+
+
+def test_in_place_spares_subfolders(spark, workdir):
+    root = f"{workdir}/deep"
+    hit, other = line(ip=HOME), line(ip="10.5.5.5")
+    write_tree(root, {"a/x.tsv": [hit, other], "a/b/y.tsv": [other], "z.tsv": [hit, other]})
+    J.erase_in_place(spark, criteria_df(spark, CRITERIA), root, 0.9, f"{workdir}/old", LAYOUT)
+    got = sorted((r.folder, r.value) for r in read_archive_with_paths(spark, root).collect())
+    assert got == [("", other), ("a", other), ("a/b", other)]
+
+
+def test_in_place_finishes_an_interrupted_run(spark, archive, workdir, monkeypatch):
+    root, lines = archive
+    real, moves = J.storage.rename, []
+
+    def stops(spark, src, dst):
+        moves.append(src)
+        if len(moves) == 3:  # the list of moves, the first folder's old lines, and no more
+            raise OSError("stopped for the test")
+        real(spark, src, dst)
+
+    monkeypatch.setattr(J.storage, "rename", stops)
+    with pytest.raises(OSError):
+        J.erase_in_place(spark, criteria_df(spark, CRITERIA), root, 0.5, f"{workdir}/old", LAYOUT)
+    monkeypatch.undo()
+    J.finish_interrupted_swap(spark, root)
+    got = sorted((r.folder, r.value) for r in read_archive_with_paths(spark, root).collect())
+    assert got == retained_by_folder(lines)
+
+
+def test_old_files_are_streamed_too(spark, archive, workdir):
+    root, lines = archive
+    long_ago = os.path.getmtime(f"{root}/top.tsv") - 20 * 86400
+    os.utime(f"{root}/top.tsv", (long_ago, long_ago))
+    for turn in range(2):
+        S.erase_stream(spark, criteria_df(spark, CRITERIA), root, f"{workdir}/rest", f"{workdir}/c1", LAYOUT, max_files_per_trigger=1).awaitTermination()
+        S.stream_match_totals(spark, criteria_df(spark, CRITERIA), root, f"{workdir}/totals", f"{workdir}/c2", LAYOUT, max_files_per_trigger=1, literal_cap=0).awaitTermination()
+    assert values(S.read_batches(spark, f"{workdir}/rest")) == sorted(kept(lines))
+    totals = {r.folder: (r.lines, r.matched_lines, r.invalid_lines) for r in S.read_totals(spark, f"{workdir}/totals").collect()}
+    assert totals == {"run=1": (3, 2, 0), "run=2": (4, 2, 0), "plain": (1, 0, 0), "": (4, 0, 1)}
+
+
+def test_a_half_written_generation_is_not_taken(spark, archive, workdir, monkeypatch):
+    from scrubline.streaming import requests as RQ
+
+    root, lines = archive
+    inbox, out, ckpt = (f"{workdir}/{n}" for n in ("inbox", "out", "ckpt"))
+    write_tree(inbox, {"a.jsonl": CRITERIA})
+
+    def dies(spark, criteria, source, target, *args, **kwargs):
+        J.storage.mkdirs(spark, target)
+        raise OSError("stopped for the test")
+
+    monkeypatch.setattr(RQ, "erase", dies)
+    with pytest.raises(Exception):
+        RQ.erase_on_new_requests(spark, inbox, root, out, ckpt, 0.5, LAYOUT).awaitTermination()
+    monkeypatch.undo()
+    assert values(RQ.read_current(spark, root, out)) == sorted(lines)
+    RQ.erase_on_new_requests(spark, inbox, root, out, ckpt, 0.5, LAYOUT).awaitTermination()
+    assert values(RQ.read_current(spark, root, out)) == sorted(kept(lines))
+    assert len(RQ.superseded_generations(spark, root, out)) == 1
+
+
+def test_a_carriage_return_is_part_of_its_line(spark, workdir):
+    odd = line(ip="10.5.5.5", app_id="a\rb")
+    write_tree(f"{workdir}/cr", {"x.tsv": [odd]})
+    assert values(read_archive(spark, f"{workdir}/cr")) == [odd]
+
+
+def test_every_bad_line_is_reported(spark, archive, workdir):
+    root, _ = archive
+    with pytest.raises(CriteriaError) as info:
+        J.erase(spark, criteria_df(spark, ["{"] * 1500), root, f"{workdir}/k", 0.5, LAYOUT)
+    assert spark.read.json(info.value.folder).count() == info.value.count == 1500
+
+
+def test_requests_may_declare_another_schema(spark, archive, workdir):
+    root, lines = archive
+    other = "iglu:com.example.helpdesk/erasure_request/jsonschema/1-0-0"
+    asked = [x.replace("iglu:com.acme.privacy/removal_criteria/jsonschema/1-0-0", other) for x in CRITERIA]
+    J.erase(spark, criteria_df(spark, asked), root, f"{workdir}/k", 0.5, LAYOUT, criteria_schema=other)
+    assert values(read_lines(spark, f"{workdir}/k")) == sorted(kept(lines))

@@ -161,3 +161,10 @@ def test_single_selector_operators(spark):
     assert [r.value for r in M.field_match(df, LAYOUT, "user_ipaddress", [IP, ""]).collect()] == [line(ip=IP)]
     table = spark.createDataFrame([(IP,)], "v string")
     assert [r.value for r in M.field_match(df, LAYOUT, "user_ipaddress", table).collect()] == [line(ip=IP)]
+
+
+def test_a_line_counts_once_beside_very_many_values(spark):
+    twice = line(contexts=envelope([entity("page", {"id": "v1"}), entity("page", {"id": "v2"})]))
+    many = spark.range(20_000).selectExpr("concat('v', id) AS v")
+    found = M.json_array_match(lines_df(spark, [twice]), LAYOUT, "contexts", "iglu:com.acme.mail/page/jsonschema/1-0-0", "$.id", many)
+    assert found.count() == 1
