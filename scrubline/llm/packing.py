@@ -9,7 +9,6 @@ still owes, goes on to a second round over groups that hold tokens of many split
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterator
@@ -21,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from scrubline.llm.text import slices, stored
+from scrubline.llm.text import stored
+from scrubline.llm.word_tokenizer import WordTokenizer
 
 SEQUENCE = 2048
 END_ID = 1
@@ -31,33 +30,10 @@ LEAST_PIECE = 256
 #: Sequences' worth of tokens that a split may owe one source before it leaves the rest to the second round.
 MOST_OWED = 8
 GROUP_TOKENS = 8_000_000
-CACHED_WORDS = 300_000
+TEXTS_AT_ONCE = 32
 PIECES = "doc_id {key}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string, owed double, ids binary"
 
 
-class WordTokenizer:
-    """A tokenizer that never joins text across white space, applied to each distinct word once.
-
-    The vocabulary drops white space and splits at it, so a text's ids are those of its words in turn.
-    """
-
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.encode().split() for t in texts]
-        new = list({w for own in split for w in own if w not in self._known})
-        if len(self._known) + len(new) > CACHED_WORDS:
-            self._known.clear()
-            new = list({w for own in split for w in own})
-        ids = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self._known.update((w, np.array(x.ids, np.uint32).tobytes()) for w, x in zip(new, ids, strict=True))
-        return [np.frombuffer(b"".join([self._known[w] for w in own]), np.uint32) for own in split]
-
-
 class Packer:
     """Fills sequences from source queues. shares: wanted part of each source; owed: tokens carried over from earlier."""
 
@@ -162,8 +138,8 @@ def pack(documents: DataFrame, tokenizer_path: str, shares: dict[str, float] | N
                 docs, texts, sources, splits = (c.to_pylist() for c in batch.columns)
                 texts = [t or "" for t in texts]
                 packer = packer or Packer(shipped.value, splits[0] << 33 if splits else 0)
-                for begin, end in slices(texts):
-                    for i, ids in enumerate(tokenizer.encode(texts[begin:end]), begin):
+                for begin in range(0, len(texts), TEXTS_AT_ONCE):
+                    for i, ids in enumerate(tokenizer.encode(texts[begin : begin + TEXTS_AT_ONCE]), begin):
                         packer.add(sources[i] or "", docs[i], 0, np.append(ids, np.uint32(END_ID)), len(ids) + 1)
                     while packer.in_balance():
                         yield from packer.fill()
