@@ -22,6 +22,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 BANDS, ROWS = 32, 4
 SKETCH_BITS = 512
+BLOCK = 500
 #: Bits in which sketches of sets at similarity 0.6 differ on average. A pair at SIMILARITY exceeds it once in some 20,000 times.
 MOST_BITS = 84
 _ODD = np.random.default_rng(11).integers(0, 2**63, BANDS * ROWS + SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -91,11 +92,43 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(check, pairs.select("a", "b").schema)
 
 
+def _unlike_members(banded: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
+    """Likely pairs (a, b) of members that share a band but no component yet.
+
+    A band's members are compared in blocks of bounded size, each pair of blocks on its own.
+    Comparing two sketches takes a few instructions, and only likely pairs leave the block.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in batch.column(0):
+                values = group.values
+                ids, component, size = (values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+                sketches = values.field(3).flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(len(ids), -1)
+                for i in range(len(ids) - 1):
+                    apart = np.bitwise_count(sketches[i] ^ sketches[i + 1 :]).sum(1, dtype=int)
+                    alike = np.minimum(size[i], size[i + 1 :]) >= SIMILARITY * np.maximum(size[i], size[i + 1 :])
+                    found = ids[i + 1 :][(apart <= MOST_BITS) & alike & (component[i] != component[i + 1 :])]
+                    if len(found):
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(found, ids[i])), pa.array(np.maximum(found, ids[i]))], names=["a", "b"])
+
+    known = members.join(components, F.col("doc_id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "doc_id").alias("component"), "n_shingles", "sketch")
+    placed = banded.join(known, "doc_id")
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high")
+    block = lambda: F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    rows = placed.join(mixed.select("band", F.ceil(F.col("n") / BLOCK).alias("blocks")), "band").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = rows.groupBy("band", F.least(block(), "other").alias("first"), F.greatest(block(), "other").alias("second"))
+    return rows.agg(F.collect_list(F.struct("doc_id", "component", "n_shingles", "sketch")).alias("rows")).select("rows").mapInArrow(compare, "a long, b long").distinct()
+
+
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (smallest doc_id that links reach) of every document.
 
     Documents are linked from SIMILARITY on. Copies of one shingle set are one member, whatever
     their number. Texts without words, null texts included, have no shingles and no links.
+
+    Members of a band are first compared with the smallest of them, which joins large groups
+    without looking at all their pairs. Those still apart are then compared with each other.
     """
     signed = stored(map_texts(documents, "doc_id", "n_shingles long, set_key binary, bands array<long>, sketch array<long>", _signatures))
     members = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min_by(F.struct("doc_id", "n_shingles", "bands", "sketch"), "doc_id").alias("m")).select("set_key", "m.*")
@@ -106,9 +139,16 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     left, right = (members.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
     bits = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     likely = pairs.join(left, "a").join(right, "b").where((bits <= MOST_BITS) & (F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b"))).select("a", "b")
-    likely = stored(likely)
-    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    links = _confirmed(likely, map_texts(documents.join(needed, "doc_id", "left_semi"), "doc_id", "shingles binary", _sets))
+
+    def confirmed(likely: DataFrame) -> DataFrame:
+        likely = stored(likely)
+        needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        return stored(_confirmed(likely, map_texts(documents.join(needed, "doc_id", "left_semi"), "doc_id", "shingles binary", _sets)))
+
+    links = confirmed(likely)
     components = connected_components(links)
+    more = confirmed(_unlike_members(banded, members, components))
+    if not more.isEmpty():
+        components = connected_components(links.unionByName(more))
     grouped = members.join(components, F.col("doc_id") == F.col("node"), "left").select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
     return signed.join(grouped, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

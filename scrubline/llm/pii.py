@@ -163,7 +163,7 @@ def fit_pii(sample: pd.DataFrame) -> Trees:
             y.append(any(a <= begin and end <= b for a, b in right))
         if len(x) >= MAX_PROPOSALS:
             break
-    return fit_trees(np.array(x, int).reshape(len(x), -1), np.array(y, bool))
+    return fit_trees(np.array(x, int), np.array(y, bool))
 
 
 def find_pii(text: str, trees: Trees) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
