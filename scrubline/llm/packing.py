@@ -157,7 +157,7 @@ def pack(documents: DataFrame, tokenizer_path: str, shares: dict[str, float] | N
         packer = Packer((stock / stock.sum()).to_dict(), (1 << 62) + (int(key[0]) << 33), rows.groupby("source")["owed"].sum().to_dict())
         for doc, start, ids, doc_tokens, source in rows.sort_values(["doc_id", "start"])[["doc_id", "start", "ids", "doc_tokens", "source"]].itertuples(index=False):
             packer.add(source, doc, start, np.frombuffer(ids, np.uint32), doc_tokens)
-        return pd.DataFrame(list(packer.finish()), columns=rows.columns.drop("group"))
+        return pd.DataFrame(list(packer.finish()), columns=rows.columns.drop("group"), dtype=object)
 
     again = left.withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups))).groupBy("group").applyInPandas(second_round, schema)
     return packed.where("ids IS NULL").unionByName(again).drop("owed", "ids")

@@ -12,9 +12,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,31 +118,34 @@ def spelling_scores(tree: SuffixTree, texts: list[bytes]) -> np.ndarray:
 def count_words(documents: DataFrame) -> DataFrame:
     """word and n (occurrences in rows where `learn` holds, 0 included) over whole texts. Each text ends with END."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(held: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"word": [w.decode() for w in held], "n": list(held.values())})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter = Counter()
         for batch in batches:
-            for text, learn in zip(batch["text"].fillna(""), batch["learn"], strict=True):
-                own = words(text)
-                if learn:
-                    held.update(own)
-                    held[END.encode()] += 1
-                else:
-                    held.update(dict.fromkeys([*own, END.encode()], 0))
+            for text, learn in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                own = [*words(text or ""), END.encode()]
+                held.update(own if learn else dict.fromkeys(own, 0))
                 if len(held) > HELD_WORDS:
-                    yield pd.DataFrame({"word": [w.decode() for w in held], "n": list(held.values())})
+                    yield counted(held)
                     held.clear()
-        yield pd.DataFrame({"word": [w.decode() for w in held], "n": list(held.values())})
+        if held:
+            yield counted(held)
 
-    return documents.select("text", "learn").mapInPandas(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return documents.select("text", "learn").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _fit(vocabulary: DataFrame) -> SuffixTree:
-    """Letters in context are counted on the executors; only those that can matter for a state come to the driver."""
+    """Letters in context are counted on the executors; only those that can matter for a state come to the driver.
+
+    Each word of the vocabulary counts once: the tree has to spell new words, which are like rare ones.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, owner = letters_in_context([w.encode() for w in batch["word"]])
-            keys, counts = _sums(keys, batch["n"].to_numpy()[owner])
+            keys, _ = letters_in_context([w.encode() for w in batch["word"]])
+            keys, counts = _sums(keys, np.ones(len(keys)))
             yield pd.DataFrame({"key": keys.view(np.int64), "n": counts.astype(np.int64)})
 
     counted = vocabulary.where((F.col("n") > 0) & (F.col("word") != END)).mapInPandas(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -166,19 +171,21 @@ def score_texts(documents: DataFrame) -> DataFrame:
     tokens, kinds = vocabulary.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tree = documents.sparkSession.sparkContext.broadcast(_fit(vocabulary))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = batch["n"].to_numpy(float)
-            spelled = spelling_scores(tree.value, [w.encode() for w in batch["word"]]) + np.log10(1 - END_CHANCE)
-            spelled = np.where(batch["word"] == END, np.log10(END_CHANCE), spelled)
+            texts, n = batch.column("word").to_pylist(), batch.column("n").to_numpy().astype(float)
+            spelled = spelling_scores(tree.value, [w.encode() for w in texts]) + np.log10(1 - END_CHANCE)
+            spelled[[i for i, w in enumerate(texts) if w == END]] = np.log10(END_CHANCE)
             shared = np.log10(DISCOUNT * kinds / tokens) if tokens else 0.0
             with np.errstate(divide="ignore"):
                 counted = np.log(np.maximum(n - DISCOUNT, 0) / max(tokens, 1))
             score = np.logaddexp(counted, (spelled + shared) * np.log(10)) / np.log(10)
-            yield batch.assign(base=np.log10((n + 0.5) / (tokens + 0.5 * (kinds + 1))), score=score)
+            base = np.log10((n + 0.5) / (tokens + 0.5 * (kinds + 1)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(base), pa.array(score)], names=["word", "n", "base", "score"])
 
-    vocabulary = stored(vocabulary.mapInPandas(run, "word string, n long, base double, score double"))
-    common = documents.sparkSession.sparkContext.broadcast({w.encode(): (b, s) for w, b, s in vocabulary.where(F.col("n") > COMMON_SHARE * tokens).select("word", "base", "score").toPandas().itertuples(index=False)})
+    vocabulary = stored(vocabulary.mapInArrow(run, "word string, n long, base double, score double"))
+    # both scores of a word in one number, so that one sum adds up both
+    common = documents.sparkSession.sparkContext.broadcast({w.encode(): complex(b, s) for w, b, s in vocabulary.where(F.col("n") > COMMON_SHARE * tokens).select("word", "base", "score").toPandas().itertuples(index=False)})
 
     def start() -> Work:
         known = common.value
@@ -187,13 +194,13 @@ def score_texts(documents: DataFrame) -> DataFrame:
             made: dict[str, list] = {"n_tokens": [], "n_common": [], "base": [], "score": [], "others": []}
             for text in texts:
                 own = words(text) + [END.encode()]
-                others = Counter([w for w in own if w not in known])
-                values = [known[w] for w in own if w in known]
+                others = [w for w in own if w not in known]
+                total = sum(map(known.get, own, repeat(0j)), 0j)
                 made["n_tokens"].append(len(own))
-                made["n_common"].append(len(values))
-                made["base"].append(sum([b for b, _ in values]))
-                made["score"].append(sum([s for _, s in values]))
-                made["others"].append([{"word": w.decode(), "times": n} for w, n in others.items()])
+                made["n_common"].append(len(own) - len(others))
+                made["base"].append(total.real)
+                made["score"].append(total.imag)
+                made["others"].append([{"word": w.decode(), "times": n} for w, n in Counter(others).items()])
             return made
 
         return work
