@@ -92,8 +92,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(check, pairs.select("a", "b").schema)
 
 
-def _unlike_members(banded: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
-    """Likely pairs (a, b) of members that share a band but no component yet.
+def _unlike_members(banded: DataFrame, members: DataFrame, components: DataFrame, closest: bool) -> DataFrame:
+    """Likely pairs (a, b) of members that share a band but no component yet: all of them, or each member's closest in a block.
 
     A band's members are compared in blocks of bounded size, each pair of blocks on its own.
     Comparing two sketches takes a few instructions, and only likely pairs leave the block.
@@ -105,10 +105,14 @@ def _unlike_members(banded: DataFrame, members: DataFrame, components: DataFrame
                 values = group.values
                 ids, component, size = (values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
                 sketches = values.field(3).flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(len(ids), -1)
-                for i in range(len(ids) - 1):
-                    apart = np.bitwise_count(sketches[i] ^ sketches[i + 1 :]).sum(1, dtype=int)
-                    alike = np.minimum(size[i], size[i + 1 :]) >= SIMILARITY * np.maximum(size[i], size[i + 1 :])
-                    found = ids[i + 1 :][(apart <= MOST_BITS) & alike & (component[i] != component[i + 1 :])]
+                for i in range(len(ids)):
+                    others = np.flatnonzero(component != component[i]) if closest else i + 1 + np.flatnonzero(component[i + 1 :] != component[i])
+                    apart = np.bitwise_count(sketches[i] ^ sketches[others]).sum(1, dtype=int)
+                    alike = np.minimum(size[i], size[others]) >= SIMILARITY * np.maximum(size[i], size[others])
+                    likely = (apart <= MOST_BITS) & alike
+                    found = ids[others[likely]]
+                    if closest and len(found):
+                        found = found[[np.lexsort((found, apart[likely]))[0]]]
                     if len(found):
                         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(found, ids[i])), pa.array(np.maximum(found, ids[i]))], names=["a", "b"])
 
@@ -127,8 +131,9 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     Documents are linked from SIMILARITY on. Copies of one shingle set are one member, whatever
     their number. Texts without words, null texts included, have no shingles and no links.
 
-    Members of a band are first compared with the smallest of them, which joins large groups
-    without looking at all their pairs. Those still apart are then compared with each other.
+    Members of a band are first compared with the smallest of them, then with the closest one
+    they are still apart from, which joins large groups without looking at all their pairs.
+    At last, every likely pair that is still apart is compared, so no link is lost.
     """
     signed = stored(map_texts(documents, "doc_id", "n_shingles long, set_key binary, bands array<long>, sketch array<long>", _signatures))
     members = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min_by(F.struct("doc_id", "n_shingles", "bands", "sketch"), "doc_id").alias("m")).select("set_key", "m.*")
@@ -147,8 +152,10 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
 
     links = confirmed(likely)
     components = connected_components(links)
-    more = confirmed(_unlike_members(banded, members, components))
-    if not more.isEmpty():
-        components = connected_components(links.unionByName(more))
+    for closest in (True, False):
+        more = confirmed(_unlike_members(banded, members, components, closest))
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            components = connected_components(links)
     grouped = members.join(components, F.col("doc_id") == F.col("node"), "left").select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
     return signed.join(grouped, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
