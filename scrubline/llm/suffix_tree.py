@@ -5,6 +5,10 @@ where the corpus has enough of it and its next letters differ from those of the
 The probability of a letter comes from the longest kept state, smoothed with the shorter ones.
 Whole words are the longest states of all: a word's count in the corpus gives its probability
 directly, less a discount, and the tree shares the discounted part among all spellings.
+
+Passages that texts repeat are states too. Texts are cut into phrases after words that a hash
+picks, so equal passages give equal phrases wherever they stand. A phrase of the corpus has the
+probability of its count; any other one is scored word by word.
 """
 
 from __future__ import annotations
@@ -19,8 +23,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from scrubline.llm.text import Work, map_texts, stored, words
+from scrubline.llm.text import hash_words, mix, slices, stored, words
 
 DEPTH = 7
 #: A state needs this part of all letters, which also bounds the number of states by DEPTH / LEAST_SHARE.
@@ -34,6 +40,11 @@ COMMON_SHARE = 5e-7
 END = " "
 END_CHANCE = 0.01
 HELD_WORDS = 300_000
+#: One word in so many ends a phrase.
+PHRASE_WORDS = 16
+#: The probability that the next phrase is one of the corpus.
+PHRASE_CHANCE = 0.25
+_END_HASH = np.uint64(0)
 
 
 @dataclass(frozen=True)
@@ -159,12 +170,23 @@ def _fit(vocabulary: DataFrame) -> SuffixTree:
     return build_tree([tuple(rows.loc[rows["length"] == i, c].to_numpy(t) for c, t in (("key", np.uint64), ("n", float))) for i in range(DEPTH + 1)])
 
 
+def cut_phrases(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where phrases begin in the tokens of all texts (words and one end each), their hashes, and the text of each."""
+    hashes, firsts = hash_words(texts)
+    hashes = np.insert(hashes, firsts[1:], _END_HASH)
+    begins = np.concatenate([[0], np.flatnonzero(hashes % np.uint64(PHRASE_WORDS) == 0)[:-1] + 1])
+    place = np.arange(len(hashes)) - np.repeat(begins, np.diff(begins, append=len(hashes)))
+    keys = np.add.reduceat(mix(hashes + mix(place.astype(np.uint64) + np.uint64(1))), begins)
+    ends = firsts[1:] + np.arange(1, len(texts) + 1)
+    return begins, keys.view(np.int64), np.searchsorted(ends, begins, side="right")
+
+
 def score_texts(documents: DataFrame) -> DataFrame:
     """Scores of whole texts (doc_id, text, learn), learned from the rows where `learn` holds.
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens seen in training), train_tokens,
-    base_score (log10 probability by smoothed word counts) and score (by the suffix tree). A null
-    or empty text is its end alone.
+    base_score (log10 probability by smoothed word counts) and score (by phrases, words and the
+    suffix tree). A null or empty text is its end alone.
     """
     documents = documents.withColumn("learn", F.coalesce("learn", F.lit(False)))
     vocabulary = stored(count_words(documents))
@@ -187,31 +209,44 @@ def score_texts(documents: DataFrame) -> DataFrame:
     # both scores of a word in one number, so that one sum adds up both
     common = documents.sparkSession.sparkContext.broadcast({w.encode(): complex(b, s) for w, b, s in vocabulary.where(F.col("n") > COMMON_SHARE * tokens).select("word", "base", "score").toPandas().itertuples(index=False)})
 
-    def start() -> Work:
-        known = common.value
-
-        def work(texts: list[str]) -> dict[str, list]:
-            made: dict[str, list] = {"n_tokens": [], "n_common": [], "base": [], "score": [], "others": []}
-            for text in texts:
-                own = words(text) + [END.encode()]
-                others = [w for w in own if w not in known]
-                total = sum(map(known.get, own, repeat(0j)), 0j)
-                made["n_tokens"].append(len(own))
-                made["n_common"].append(len(own) - len(others))
-                made["base"].append(total.real)
-                made["score"].append(total.imag)
-                made["others"].append([{"word": w.decode(), "times": n} for w, n in Counter(others).items()])
-            return made
-
-        return work
-
     # rows have numbers of their own, so that a repeated doc_id is no trouble
-    numbered = documents.select(F.struct("doc_id", F.monotonically_increasing_id().alias("number")).alias("row"), "text")
-    scored = stored(map_texts(numbered, "row", "n_tokens long, n_common long, base double, score double, others array<struct<word: string, times: long>>", start))
-    rare = scored.select("row", F.inline("others")).join(vocabulary.where(F.col("n") <= COMMON_SHARE * tokens), "word")
-    rare = rare.groupBy("row").agg(*(F.sum(x * F.col("times")).alias(name) for name, x in (("r_known", (F.col("n") > 0).cast("long")), ("r_base", F.col("base")), ("r_score", F.col("score")))))
-    extra = lambda name: F.coalesce(name, F.lit(0))
-    return scored.join(rare, "row", "left").select(
-        "row.doc_id", "n_tokens", (F.col("n_common") + extra("r_known")).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + extra("r_base")).alias("base_score"), (F.col("score") + extra("r_score")).alias("score"),
-    )
+    numbered = documents.select(F.monotonically_increasing_id().alias("number"), "doc_id", "learn", "text")
+    schema = StructType([*numbered.schema.fields[:3], *StructType.fromDDL("phrase long, word string, tokens long, known long, base double, score double")])
+    columns = to_arrow_schema(schema)
+
+    def run_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each phrase with the sums of its common words, and one for each other word."""
+        known, missing = common.value, complex("nan")
+        for batch in batches:
+            whole = [t or "" for t in batch.column("text").to_pylist()]
+            for begin, end in slices(whole):
+                texts = [t.encode().lower() for t in whole[begin:end]]
+                tokens = [w for t in texts for w in (*t.split(), END.encode())]
+                begins, keys, owner = cut_phrases(texts)
+                scores = np.array(list(map(known.get, tokens, repeat(missing))))
+                rare = np.flatnonzero(np.isnan(scores))
+                scores[rare] = 0
+                lengths, sums = np.diff(begins, append=len(tokens)), np.add.reduceat(scores, begins)
+                phrase = np.searchsorted(begins, rare, side="right") - 1
+                others = np.bincount(phrase, minlength=len(begins))
+                none = np.zeros(len(rare))
+                row = pa.array(np.concatenate([owner, owner[phrase]]) + begin)
+                made = [
+                    np.concatenate([keys, keys[phrase]]), [None] * len(begins) + [tokens[i].decode() for i in rare],
+                    np.concatenate([lengths, none]), np.concatenate([lengths - others, none]), np.concatenate([sums.real, none]), np.concatenate([sums.imag, none]),
+                ]
+                yield pa.RecordBatch.from_arrays([*(batch.column(i).take(row) for i in range(3)), *(pa.array(m).cast(c.type) for m, c in zip(made, list(columns)[3:], strict=True))], schema=columns)
+
+    parts = stored(numbered.mapInArrow(run_phrases, schema))
+    phrases, sums = parts.where("word IS NULL"), ["number", "doc_id", "phrase", "tokens", "known", "base", "score"]
+    learned = stored(phrases.where("learn").groupBy("phrase").agg(F.count("*").alias("times")))
+    total = learned.agg(F.sum("times")).first()[0] or 1
+    rare = parts.select("number", "doc_id", "phrase", "word", "tokens").where("word IS NOT NULL").join(vocabulary.where(F.col("n") <= COMMON_SHARE * tokens), "word")
+    both = phrases.select(sums).unionByName(rare.withColumn("known", (F.col("n") > 0).cast("long")).select(sums)).join(learned, "phrase", "left")
+    # a phrase's own row decides between its count and its words; rows of single words add to the latter
+    chance = F.when(F.col("tokens") == 0, 0.0).otherwise(F.log10(F.coalesce(PHRASE_CHANCE * F.col("times") / total, F.lit(1 - PHRASE_CHANCE))))
+    score = chance + F.when(F.col("times").isNull(), F.col("score")).otherwise(0.0)
+    return both.groupBy("number", "doc_id").agg(
+        F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        F.sum("base").alias("base_score"), F.sum(score).alias("score"),
+    ).drop("number")
