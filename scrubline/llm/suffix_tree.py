@@ -238,15 +238,18 @@ def score_texts(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*(batch.column(i).take(row) for i in range(3)), *(pa.array(m).cast(c.type) for m, c in zip(made, list(columns)[3:], strict=True))], schema=columns)
 
     parts = stored(numbered.mapInArrow(run_phrases, schema))
-    phrases, sums = parts.where("word IS NULL"), ["number", "doc_id", "phrase", "tokens", "known", "base", "score"]
+    phrases = parts.where("word IS NULL").drop("word")
     learned = stored(phrases.where("learn").groupBy("phrase").agg(F.count("*").alias("times")))
     total = learned.agg(F.sum("times")).first()[0] or 1
-    rare = parts.select("number", "doc_id", "phrase", "word", "tokens").where("word IS NOT NULL").join(vocabulary.where(F.col("n") <= COMMON_SHARE * tokens), "word")
-    both = phrases.select(sums).unionByName(rare.withColumn("known", (F.col("n") > 0).cast("long")).select(sums)).join(learned, "phrase", "left")
+    # rows of single words stay small: their count gives the base score later. Both tables grow with the corpus, so neither is broadcast
+    rare = parts.select("number", "phrase", "word").where("word IS NOT NULL")
+    rare = rare.join(vocabulary.where(F.col("n") <= COMMON_SHARE * tokens).select("word", "n", "score").hint("merge"), "word").drop("word")
+    both = phrases.drop("learn").unionByName(rare, allowMissingColumns=True).join(learned.hint("merge"), "phrase", "left")
     # a phrase's own row decides between its count and its words; rows of single words add to the latter
-    chance = F.when(F.col("tokens") == 0, 0.0).otherwise(F.log10(F.coalesce(PHRASE_CHANCE * F.col("times") / total, F.lit(1 - PHRASE_CHANCE))))
+    chance = F.when(F.col("n").isNotNull(), 0.0).otherwise(F.log10(F.coalesce(PHRASE_CHANCE * F.col("times") / total, F.lit(1 - PHRASE_CHANCE))))
     score = chance + F.when(F.col("times").isNull(), F.col("score")).otherwise(0.0)
-    return both.groupBy("number", "doc_id").agg(
-        F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        F.sum("base").alias("base_score"), F.sum(score).alias("score"),
+    return both.groupBy("number").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("n_tokens"), F.sum(F.coalesce("known", (F.col("n") > 0).cast("long"))).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        F.sum(F.coalesce("base", F.log10((F.col("n") + 0.5) / (tokens + 0.5 * (kinds + 1))))).alias("base_score"), F.sum(score).alias("score"),
     ).drop("number")
