@@ -14,7 +14,7 @@ probability of its count; any other one is scored word by word.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -98,13 +98,14 @@ def _letter_chances(tree: SuffixTree, keys: np.ndarray) -> np.ndarray:
     return chance
 
 
-def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> SuffixTree:
+def build_tree(levels: Iterable[tuple[np.ndarray, np.ndarray]]) -> SuffixTree:
     """Keep the states whose next letters diverge from what the shorter states already say.
 
     levels: for each state length, sorted states with a next letter, and how often they occur.
     """
-    tree, total = SuffixTree([], []), levels[0][1].sum()
+    tree, total = SuffixTree([], []), 0.0
     for length, followed in enumerate(levels):
+        total = total or followed[1].sum()
         before = followed[0] >> np.uint64(8)
         states = _sums(before, followed[1])
         if length:
@@ -164,10 +165,15 @@ def _fit(vocabulary: DataFrame) -> SuffixTree:
     levels = counted.select(F.inline(masks), "key", "n").groupBy("length", F.col("key").bitwiseAND(F.col("mask")).alias("key")).agg(F.sum("n").alias("n"))
     levels = stored(levels)
     total = levels.where("length = 0").agg(F.sum("n")).first()[0] or 0
-    rows = levels.where(F.col("n") >= LEAST_SHARE / 4 * total).toPandas()
-    rows["key"] = rows["key"].to_numpy(np.int64).view(np.uint64)
-    rows = rows.sort_values("key")
-    return build_tree([tuple(rows.loc[rows["length"] == i, c].to_numpy(t) for c, t in (("key", np.uint64), ("n", float))) for i in range(DEPTH + 1)])
+
+    def level(length: int) -> tuple[np.ndarray, np.ndarray]:
+        rows = levels.where((F.col("length") == length) & (F.col("n") >= LEAST_SHARE / 4 * total)).select("key", "n").toArrow()
+        keys, counts = (rows[c].to_numpy() for c in ("key", "n"))
+        order = np.argsort(keys.view(np.uint64))
+        return keys.view(np.uint64)[order], counts[order].astype(float)
+
+    # one level at a time, so that the driver never holds all of them
+    return build_tree(map(level, range(DEPTH + 1)))
 
 
 def cut_phrases(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
