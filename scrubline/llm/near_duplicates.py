@@ -23,8 +23,8 @@ SIMILARITY = 0.75
 BANDS, ROWS = 32, 4
 SKETCH_BITS = 512
 BLOCK = 500
-#: Bits in which sketches of sets at similarity 0.6 differ on average. A pair at SIMILARITY exceeds it once in some 20,000 times.
-MOST_BITS = 84
+#: Most bits in which sketches of a likely pair differ. A pair at SIMILARITY exceeds it once in 500,000 times, less often than it shares no band.
+MOST_BITS = 96
 _ODD = np.random.default_rng(11).integers(0, 2**63, BANDS * ROWS + SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SAMPLERS, _PLACES = _ODD[: BANDS * ROWS], _ODD[BANDS * ROWS :]
 
@@ -133,7 +133,9 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
 
     Members of a band are first compared with the smallest of them, then with the closest one
     they are still apart from, which joins large groups without looking at all their pairs.
-    At last, every likely pair that is still apart is compared, so no link is lost.
+    At last, every likely pair that is still apart is compared. A pair at SIMILARITY is missed
+    once in some 140,000 times, because it shares no band or its sketches differ too much; closer
+    pairs are missed far less often.
     """
     signed = stored(map_texts(documents, "doc_id", "n_shingles long, set_key binary, bands array<long>, sketch array<long>", _signatures))
     members = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min_by(F.struct("doc_id", "n_shingles", "bands", "sketch"), "doc_id").alias("m")).select("set_key", "m.*")
