@@ -2,7 +2,8 @@
 
 Strict formats are always reported. Generators with high recall also propose looser spans, which
 may overlap; boosted trees judge each one by its format and context, and spans above a
-calibrated threshold are added. The trees learn from proposals whose strict check is known.
+calibrated threshold are added. The trees learn from strict spans rewritten into the looser
+forms, whose check is known.
 """
 
 from __future__ import annotations
@@ -80,6 +81,23 @@ def proposals(text: str) -> list[tuple[int, int, str]]:
     return [(*m.span(), kind) for kind, pattern in _LOOSE.items() for m in pattern.finditer(text)]
 
 
+def open_proposals(text: str, strict: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
+    """The proposals that overlap none of the strict spans."""
+    return [s for s in proposals(text) if not any(a < s[1] and s[0] < b for a, b in strict)]
+
+
+def loosened(kind: str, value: str) -> list[str]:
+    """A span of the strict format as people also write it."""
+    if kind == "email":
+        name, host = value.rsplit("@", 1)
+        return [f"{name} [at] {host}", f"{name}(at){host.replace('.', ' (dot) ')}"]
+    if kind == "ip":
+        return [value.replace(".", ",")]
+    if kind == "phone":
+        return [value[1:], f"00{value[1:]}"]
+    return [".".join(re.findall("[0-9]{1,4}", re.sub("[^0-9]", "", value)))]
+
+
 def features(text: str, begin: int, end: int, kind: str) -> list[int]:
     """Small whole numbers on a span's format and surroundings."""
     value, before = text[begin:end], text[max(begin - 40, 0) : begin].lower()
@@ -88,6 +106,7 @@ def features(text: str, begin: int, end: int, kind: str) -> list[int]:
         KINDS.index(kind), min(sum(map(len, groups)), 31), min(len(groups), 15), min(max(map(len, groups), default=0), 31),
         min(len(groups[0]) if groups else 0, 15), value.startswith("+"), "(" in value, value.count(" ") > 0, value.count("-") > 0, min(value.count("."), 7),
         value[:1] in "3456", any(c in before for c in _CUES[kind].split()), before[-1:].isspace() or not before, text[end : end + 1].isalnum(),
+        valid(kind, re.sub("[,:]", ".", value)),
     ]
 
 
@@ -154,13 +173,26 @@ def fit_trees(x: np.ndarray, y: np.ndarray, rounds: int = 30, depth: int = 3, ra
 
 
 def fit_pii(sample: pd.DataFrame) -> Trees:
-    """Train on the text column of a sample. A proposal counts as right if a strict span that passes its check covers it."""
+    """Train on the text column of a sample.
+
+    Strict spans are rewritten into looser forms where they stand: those that pass their check are
+    right answers, those that fail it wrong ones. So are all proposals of the text itself that no
+    strict span explains.
+    """
     x, y = [], []
     for text in sample["text"]:
-        right = [(a, b) for a, b, _, passed in strict_spans(text) if passed]
-        for begin, end, kind in proposals(text):
-            x.append(features(text, begin, end, kind))
-            y.append(any(a <= begin and end <= b for a, b in right))
+        strict = strict_spans(text)
+        for s in open_proposals(text, [(a, b) for a, b, _, passed in strict if passed]):
+            x.append(features(text, *s))
+            y.append(False)
+        for begin, end, kind, passed in strict:
+            before = text[max(begin - 60, 0) : begin]
+            for value in loosened(kind, text[begin:end]):
+                changed, stop = before + value + text[end : end + 20], len(before) + len(value)
+                for s in open_proposals(changed, [(a, b) for a, b, _, good in strict_spans(changed) if good]):
+                    if s[0] < stop and len(before) < s[1]:
+                        x.append(features(changed, *s))
+                        y.append(passed and s == (len(before), stop, kind))
         if len(x) >= MAX_PROPOSALS:
             break
     return fit_trees(np.array(x, int), np.array(y, bool))
@@ -170,7 +202,7 @@ def find_pii(text: str, trees: Trees) -> tuple[list[tuple[int, int, str]], list[
     """Strict spans, and the selected proposals that overlap none of them; both by start and kind."""
     order = lambda x: (x[0], KINDS.index(x[2]))
     strict = sorted(((a, b, k) for a, b, k, passed in strict_spans(text) if passed), key=order)
-    loose = [s for s in proposals(text) if not any(a < s[1] and s[0] < b for a, b, _ in strict)]
+    loose = open_proposals(text, [(a, b) for a, b, _ in strict])
     if not loose:
         return strict, []
     scores = trees.score(np.array([features(text, *s) for s in loose], int))
