@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm import decontaminate, near_duplicates, nearest, packing, pii, quality, secrets, suffix_tree, token_rollups, toxicity
+from scrubline.llm import decontaminate, filter_audit, near_duplicates, nearest, packing, pii, quality, repeated_lines, secrets, source_divergence, suffix_tree, token_rollups, toxicity
 from scrubline.llm.text import fold, sampled, shared_folder
 
 
@@ -108,3 +108,19 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = secrets.scan_secrets(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken"))
     known = F.filter("spans", lambda s: s["kind"] != "random")
     return found.select("doc_id", *(_count(F.col("spans"), kind) for kind in secrets.KINDS[:3]), F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """For every source of every language, how far the other ones are from it, and the terms that set it apart."""
+    return source_divergence.compare_all_sources(_table(spark, folder, "documents"))
+
+
+def texts_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because many others hold them too, and a digest of what is left."""
+    left = repeated_lines.drop_repeated_lines(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in every order in which they could run, by language."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
