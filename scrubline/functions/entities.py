@@ -86,7 +86,7 @@ def _entity(position: Column, schema: Column, data: Column) -> Column:
         position.alias("position"),
         schema.alias("schema"),
         data.alias("data"),
-        F.when(well_formed, F.regexp_extract(schema, r"^(.*/)[^/]*$", 1)).alias("prefix"),
+        F.when(well_formed, F.regexp_extract(schema, r"(?s)^(.*/)[^/]*\z", 1)).alias("prefix"),
         F.when(well_formed, numbers).alias("version"),
     )
 

@@ -14,6 +14,7 @@ together. Messages never quote the value to be erased.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,11 +50,13 @@ def is_blank(value: Column) -> Column:
     return value.rlike(BLANK_PATTERN)
 
 
-def check_criteria(lines: DataFrame, layout: Layout, criteria_schema: str = CRITERIA_SCHEMA) -> DataFrame:
+def check_criteria(lines: DataFrame, layout: Layout, criteria_schema: str | Sequence[str] = CRITERIA_SCHEMA) -> DataFrame:
     """Add `blank`, `valid`, `errors` and the decoded criterion columns.
 
-    `lines` has file, line_no and value. Decoded columns are null unless valid.
+    `lines` has file, line_no and value; each must declare `criteria_schema`, or one of them if
+    there are several. Decoded columns are null unless valid.
     """
+    accepted = [criteria_schema] if isinstance(criteria_schema, str) else list(criteria_schema)
     configure(lines.sparkSession)
     value = F.col("value")
     lines = bind(spread(lines), _doc=wrapped_json(value))
@@ -87,7 +90,7 @@ def check_criteria(lines: DataFrame, layout: Layout, criteria_schema: str = CRIT
 
     parsed = F.col("_parsed")
     line_object = parsed & is_object("")
-    schema_ok = is_string(".schema") & F.coalesce(F.col("_s_schema") == criteria_schema, F.lit(False))
+    schema_ok = is_string(".schema") & F.coalesce(F.col("_s_schema").isin(accepted), F.lit(False))
     data_object = line_object & is_object(".data")
     has_pojo = type_of(".data.pojo").isNotNull()
     has_json = type_of(".data.json").isNotNull()
@@ -96,7 +99,7 @@ def check_criteria(lines: DataFrame, layout: Layout, criteria_schema: str = CRIT
     errors: list[Column] = [
         F.when(~parsed, F.lit("line is not a single complete JSON document")),
         F.when(parsed & ~line_object, F.lit("line is not a JSON object")),
-        F.when(line_object & ~schema_ok, F.lit(f"schema is not {criteria_schema}")),
+        F.when(line_object & ~schema_ok, F.lit(f"schema is not {' or '.join(accepted)}")),
         F.when(line_object & ~is_object(".data"), F.lit("data is not a JSON object")),
         F.when(data_object & has_pojo & has_json, F.lit("data holds both pojo and json")),
         F.when(data_object & ~has_pojo & ~has_json, F.lit("data holds neither pojo nor json")),
@@ -164,7 +167,7 @@ def criteria_errors(lines: DataFrame, layout: Layout) -> DataFrame:
     return check_criteria(lines, layout).where(~F.col("valid") & ~F.col("blank")).select("file", "line_no", "errors")
 
 
-def require_valid(lines: DataFrame, layout: Layout, criteria_schema: str = CRITERIA_SCHEMA) -> DataFrame:
+def require_valid(lines: DataFrame, layout: Layout, criteria_schema: str | Sequence[str] = CRITERIA_SCHEMA) -> DataFrame:
     """The gate: decoded criteria if every non-blank line is valid, else raise.
 
     Runs one job over the criteria only, so a bad batch stops the caller before

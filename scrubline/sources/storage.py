@@ -6,7 +6,10 @@ local disks alike, and makes renames the metadata operations they are there.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -62,16 +65,29 @@ def children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints, as set on the session."""
+    """The shared folder the cluster names for checkpoints, as set on the session.
+
+    A session on one machine may do without; it gets a new temporary folder.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="scrubline-"))
+        return scratch_root(spark)
     raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for intermediate tables")
 
 
+def stored(rows: DataFrame) -> tuple[DataFrame, str]:
+    """Write an intermediate table to a new shared folder; return it as read back, and the folder."""
+    folder = f"{scratch_root(rows.sparkSession)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), folder
+
+
 def write_small(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file (a few bytes of state) at a new path."""
     out = filesystem(spark, path).create(_jvm_path(spark, path), False)
