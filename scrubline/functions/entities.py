@@ -26,6 +26,7 @@ CRITERION_PATTERN = r"^iglu:([^/]+)/([^/]+)/([^/]+)/([0-9]+|\*)-([0-9]+|\*)-([0-
 PATH_PATTERN = r"^\$(\.[\p{L}\p{N}_]+|\['[^']*'\]|\[[0-9]+\])*\z"
 
 _CRITERION_RE = re.compile(r"iglu:([^/]+)/([^/]+)/([^/]+)/([0-9]+|\*)-([0-9]+|\*)-([0-9]+|\*)", re.S)
+_KEY_RE = re.compile(KEY_PATTERN.removesuffix(r"\z"))
 _STEP_RE = re.compile(r"\.([^\W]+)|\['([^']*)'\]|\[([0-9]+)\]")
 _INT_MAX = 2**31 - 1
 
@@ -160,6 +161,13 @@ class SchemaCriterion:
     def prefix(self) -> str:
         return f"iglu:{self.vendor}/{self.name}/{self.format}/"
 
+    def fits_key(self, key: str) -> bool:
+        """Test the text of a schema key against this criterion."""
+        m = _KEY_RE.fullmatch(key)
+        if m is None or m.group(1, 2, 3) != (self.vendor, self.name, self.format):
+            return False
+        return all(int(n) <= _INT_MAX and want in (None, int(n)) for n, want in zip(m.group(4, 5, 6), self.version, strict=True))
+
     def fits_entity(self, entity: Column) -> Column:
         """Test an entity struct from `envelope_entities` against this criterion."""
         if any(p == -1 for p in self.version):
@@ -211,6 +219,12 @@ def compile_path(path: str) -> str | None:
     return "".join(out)
 
 
+def path_steps(path: str) -> list[str | int]:
+    """Member names and element numbers of a path in the accepted grammar."""
+    steps = (m.groups() for m in _STEP_RE.finditer(path, 1))
+    return [int(index) if index is not None else name if name is not None else quoted for name, quoted, index in steps]
+
+
 def string_at(data: Column, spark_path: str | None) -> Column:
     """The JSON string at a compiled path of `data`, unescaped; else null."""
     if spark_path is None:

@@ -186,6 +186,27 @@ class CompiledCriteria:
         parsed = self.parse(lines).where("is_valid")
         return parsed.select(*keep, F.inline(self.candidates()))
 
+    # ------------------------------------------------------------ what hits a line
+
+    def hits(self) -> Column:
+        """The candidates of a parsed line that are among the inlined values."""
+        assert self.literal is not None
+        valued = [(s.sel_id, values) for s in self.selectors if (values := self.literal[s.sel_id])]
+        return F.filter(self.candidates(), lambda c: any_of([(c["sel_id"] == i) & c["text"].isin(values) for i, values in valued]))
+
+    def hit_lines(self, lines: DataFrame) -> DataFrame:
+        """value, hits and occurrences of each distinct matched line.
+
+        `hits` lists the selectors that hit it, each with the text they found there, in order.
+        """
+        if self.is_literal:
+            hit = self.parse(lines.select("value")).where("is_valid").select("value", F.array_sort(self.hits()).alias("hits")).where(F.size("hits") > 0)
+            return hit.groupBy("value", "hits").agg(F.count("*").alias("occurrences"))
+        values = self.values.withColumnRenamed("match_value", "text")
+        hit = self.candidate_rows(lines).join(values, ["sel_id", "text"], "left_semi").groupBy("value", "sel_id", "text").agg(F.count("*").alias("n"))
+        found = F.array_sort(F.collect_list(F.struct("sel_id", "text")))
+        return hit.groupBy("value").agg(found.alias("hits"), F.max("n").alias("occurrences"))
+
     # ------------------------------------------------------------ verdicts
 
     def flag(self, lines: DataFrame, keep: list[str] | None = None, with_validity: bool = True) -> DataFrame:
