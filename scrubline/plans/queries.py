@@ -4,7 +4,8 @@ Each function takes a SparkSession and a folder holding the tables
 `event_archive` (path, value: one row per archive line), `removal_criteria`
 (file, line_no, value: one row per criteria line) and `event_layout`
 (position, field_name, field_type), stored as `<name>.parquet`, and returns a
-DataFrame. The settings each job needs are the module constants below; the
+DataFrame. Jobs on people also read `bulk_criteria`, which is like
+`removal_criteria`, and `identity_links` (field_a, value_a, field_b, value_b). The settings each job needs are the module constants below; the
 library functions they call take them as arguments.
 """
 
@@ -18,8 +19,11 @@ from scrubline.operators import criteria as C
 from scrubline.operators import events as EV
 from scrubline.operators import guard as G
 from scrubline.operators import matching as M
+from scrubline.operators import people as P
 from scrubline.plans import exposure as X
+from scrubline.plans import people as PP
 from scrubline.plans import reports as R
+from scrubline.plans.overlap import criteria_overlap as overlap
 from scrubline.session import spread
 from scrubline.sources.archive import folder_of
 from scrubline.sources.criteria import criteria_from_table
@@ -31,6 +35,8 @@ CRITERIA_FILES = (
     "requests/batch-000-2.jsonl",
     "requests/batch-000-3.jsonl",
 )
+# Those of the many requests that help desks file; their other files declare schemas of their own.
+BULK_FILES = tuple(f"bulk/desk-000-{k}.jsonl" for k in range(1, 5))
 # Largest matched share a run may remove (the documented example limit).
 MAX_PROPORTION = 0.01
 # Top-level fields that identify a person or device.
@@ -77,6 +83,17 @@ def all_criteria_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return criteria_from_table(table(spark, tables_dir, "removal_criteria"))
 
 
+def bulk_criteria(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded criteria of BULK_FILES, or the gate's failure."""
+    lines = criteria_from_table(table(spark, tables_dir, "bulk_criteria"), BULK_FILES)
+    return C.require_valid(lines, layout(spark, tables_dir))
+
+
+def people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which identifiers belong together, by the archive and by the links told."""
+    return P.group_people(archive_lines(spark, tables_dir), table(spark, tables_dir, "identity_links"), layout(spark, tables_dir))
+
+
 def gated(spark: SparkSession, tables_dir: str) -> tuple[Layout, DataFrame, M.CompiledCriteria]:
     """Layout, decoded criteria of CRITERIA_FILES (or the gate's failure), compiled."""
     lay = layout(spark, tables_dir)
@@ -292,3 +309,20 @@ def criteria_schema_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invalid_line_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     lay, decoded, _ = decoded_all(spark, tables_dir)
     return X.invalid_line_exposure(decoded, archive_lines(spark, tables_dir), lay)
+
+
+# ------------------------------------------------------------------ people
+
+
+def linked_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.linked_identifiers(bulk_criteria(spark, tables_dir), people(spark, tables_dir))
+
+
+def partly_erased_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    compiled = M.compile_criteria(bulk_criteria(spark, tables_dir), layout(spark, tables_dir))
+    return PP.partly_erased_people(compiled, archive_lines(spark, tables_dir), people(spark, tables_dir))
+
+
+def criteria_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    compiled = M.compile_criteria(bulk_criteria(spark, tables_dir), layout(spark, tables_dir))
+    return overlap(compiled, archive_lines(spark, tables_dir))
