@@ -107,7 +107,7 @@ entities AS (
 )"""
 
 
-def _criteria_checks(files_filter: str) -> str:
+def criteria_ctes(files_filter: str, table: str = "removal_criteria") -> str:
     """Validation of criteria lines with the same rules and messages as the Spark job."""
     crit_schema = "iglu:com.acme.privacy/removal_criteria/jsonschema/1-0-0"
     j = "j"
@@ -174,7 +174,7 @@ def _criteria_checks(files_filter: str) -> str:
 
     return f"""
 craw AS (
-  SELECT DISTINCT ON (file, line_no) file, line_no, value FROM removal_criteria {files_filter}
+  SELECT DISTINCT ON (file, line_no) file, line_no, value FROM {table} {files_filter}
 ),
 cparsed AS (
   SELECT file, line_no, value, regexp_matches(value, '^[ \\t\\n\\x0B\\f\\r]*$') AS blank,
@@ -228,7 +228,7 @@ walked AS (
 
 
 # Candidate texts per valid line occurrence and criterion, and the hits.
-_HITS = f"""
+HIT_CTES = f"""
 field_cands AS (
   SELECT v.occ, v.value, d.file, d.line_no, v.f[lay.position + 1] AS text, d.match_value
   FROM validity v CROSS JOIN decoded d JOIN lay ON lay.field_name = d.field_name
@@ -257,32 +257,32 @@ flagged AS (
 )"""
 
 
-def _with(*parts: str) -> str:
+def with_ctes(*parts: str) -> str:
     return "WITH RECURSIVE " + ",".join(parts)
 
 
-_CLEAN = _criteria_checks(f"WHERE file IN ({_FILES})")
-_ALL = _criteria_checks("")
-MATCHING_CTES = _with(VALIDITY_CTES, ENTITY_CTES, _CLEAN, _HITS)
-MATCHING_ALL_CTES = _with(VALIDITY_CTES, ENTITY_CTES, _ALL, _HITS)
+_CLEAN = criteria_ctes(f"WHERE file IN ({_FILES})")
+_ALL = criteria_ctes("")
+MATCHING_CTES = with_ctes(VALIDITY_CTES, ENTITY_CTES, _CLEAN, HIT_CTES)
+MATCHING_ALL_CTES = with_ctes(VALIDITY_CTES, ENTITY_CTES, _ALL, HIT_CTES)
 
-EVENT_SPLIT = _with(VALIDITY_CTES) + "\nSELECT value, f AS fields, field_count FROM validity"
-EVENT_VALIDITY = _with(VALIDITY_CTES) + "\nSELECT value, field_count, is_valid, bad_slot FROM validity"
+EVENT_SPLIT = with_ctes(VALIDITY_CTES) + "\nSELECT value, f AS fields, field_count FROM validity"
+EVENT_VALIDITY = with_ctes(VALIDITY_CTES) + "\nSELECT value, field_count, is_valid, bad_slot FROM validity"
 
-INVALID_LINE_REPORT = _with(VALIDITY_CTES) + """
+INVALID_LINE_REPORT = with_ctes(VALIDITY_CTES) + """
 SELECT coalesce(lay.field_name, 'field_count') AS reason, count(*) AS lines,
        count(DISTINCT v.value) AS distinct_lines, min(v.value) AS example
 FROM validity v LEFT JOIN lay ON lay.position = v.bad_slot
 WHERE NOT v.is_valid GROUP BY 1"""
 
-ARCHIVE_PROFILE = _with(VALIDITY_CTES) + """
+ARCHIVE_PROFILE = with_ctes(VALIDITY_CTES) + """
 SELECT fo.folder, count(*) AS lines, count(DISTINCT v.value) AS distinct_lines,
        count(*) FILTER (WHERE NOT v.is_valid) AS invalid_lines,
        min(CASE WHEN v.is_valid THEN try_strptime(nullif(v.f[4], ''), '%Y-%m-%d %H:%M:%S.%g') END) AS min_collected_at,
        max(CASE WHEN v.is_valid THEN try_strptime(nullif(v.f[4], ''), '%Y-%m-%d %H:%M:%S.%g') END) AS max_collected_at
 FROM validity v JOIN folders fo USING (occ) GROUP BY fo.folder"""
 
-ENVELOPE_SHAPE_COUNTS = _with(VALIDITY_CTES, ENTITY_CTES) + """,
+ENVELOPE_SHAPE_COUNTS = with_ctes(VALIDITY_CTES, ENTITY_CTES) + """,
 per_doc AS (
   SELECT env.occ, env.field_name,
          CASE WHEN json_type(env.data) = 'ARRAY' THEN 'array' WHEN json_type(env.data) = 'OBJECT' THEN 'object' ELSE 'other' END AS shape,
@@ -291,12 +291,12 @@ per_doc AS (
 )
 SELECT field_name, shape, count(*) AS lines, sum(n) AS entities FROM per_doc GROUP BY 1, 2"""
 
-ENTITY_SCHEMA_COUNTS = _with(VALIDITY_CTES, ENTITY_CTES) + f"""
+ENTITY_SCHEMA_COUNTS = with_ctes(VALIDITY_CTES, ENTITY_CTES) + f"""
 SELECT field_name, schema, count(*) AS entities, count(DISTINCT occ) AS lines,
        {_key_ok('schema')} AS well_formed
 FROM entities GROUP BY field_name, schema"""
 
-SCHEMA_KEY_PARSE = _with(VALIDITY_CTES, ENTITY_CTES) + f"""
+SCHEMA_KEY_PARSE = with_ctes(VALIDITY_CTES, ENTITY_CTES) + f"""
 SELECT schema, {_key_ok('schema')} AS is_valid,
        CASE WHEN {_key_ok('schema')} THEN regexp_extract(schema, {_KEY}, 1) END AS vendor,
        CASE WHEN {_key_ok('schema')} THEN regexp_extract(schema, {_KEY}, 2) END AS name,
@@ -307,12 +307,12 @@ SELECT schema, {_key_ok('schema')} AS is_valid,
        count(*) AS entities
 FROM entities WHERE schema IS NOT NULL GROUP BY schema"""
 
-SCHEMA_MATCH = _with(VALIDITY_CTES, ENTITY_CTES) + f"""
+SCHEMA_MATCH = with_ctes(VALIDITY_CTES, ENTITY_CTES) + f"""
 SELECT schema, count(*) AS entities FROM entities
 WHERE schema IS NOT NULL AND {_fits('schema', "'" + Q.EXAMPLE_SCHEMA_CRITERION + "'")}
 GROUP BY schema"""
 
-TOP_IDENTIFIER_VALUES = _with(VALIDITY_CTES) + f""",
+TOP_IDENTIFIER_VALUES = with_ctes(VALIDITY_CTES) + f""",
 counted AS (
   SELECT v.f[(SELECT position FROM lay WHERE field_name = '{Q.TOP_FIELD}') + 1] AS field_value, count(*) AS lines
   FROM validity v WHERE v.is_valid GROUP BY 1
@@ -322,22 +322,22 @@ SELECT CAST(row_number() OVER (ORDER BY lines DESC, field_value) AS INTEGER) AS
 FROM counted WHERE field_value <> ''
 ORDER BY lines DESC, field_value LIMIT {Q.TOP_K}"""
 
-CRITERIA_VALIDATE = _with(_ALL) + "\nSELECT file, line_no, valid, errors FROM cchecked WHERE NOT blank"
-CRITERIA_DECODE = _with(_ALL) + "\nSELECT * FROM decoded"
-CRITERIA_GATE = _with(_ALL) + "\nSELECT file, line_no, errors FROM cchecked WHERE NOT blank AND NOT valid"
-CRITERIA_LOAD = _with(_CLEAN) + "\nSELECT * FROM decoded"
-CRITERIA_ERROR_SUMMARY = _with(_ALL) + """
+CRITERIA_VALIDATE = with_ctes(_ALL) + "\nSELECT file, line_no, valid, errors FROM cchecked WHERE NOT blank"
+CRITERIA_DECODE = with_ctes(_ALL) + "\nSELECT * FROM decoded"
+CRITERIA_GATE = with_ctes(_ALL) + "\nSELECT file, line_no, errors FROM cchecked WHERE NOT blank AND NOT valid"
+CRITERIA_LOAD = with_ctes(_CLEAN) + "\nSELECT * FROM decoded"
+CRITERIA_ERROR_SUMMARY = with_ctes(_ALL) + """
 SELECT file, count(*) AS lines, count(*) FILTER (WHERE blank) AS blank_lines,
        count(*) FILTER (WHERE NOT blank AND valid) AS valid_lines,
        count(*) FILTER (WHERE NOT blank AND NOT valid) AS invalid_lines,
        (SELECT count(*) FROM (SELECT DISTINCT kind, field_name, schema_criterion, json_path, match_value
                               FROM decoded d WHERE d.file = c.file)) AS distinct_criteria
 FROM cchecked c GROUP BY file"""
-CRITERIA_DEDUP = _with(_ALL) + """
+CRITERIA_DEDUP = with_ctes(_ALL) + """
 SELECT kind, field_name, schema_criterion, json_path, match_value, count(*) AS occurrences,
        arg_min(file, (file, line_no)) AS first_file, arg_min(line_no, (file, line_no)) AS first_line_no
 FROM decoded GROUP BY ALL"""
-CRITERIA_SELECTORS = _with(_ALL) + """
+CRITERIA_SELECTORS = with_ctes(_ALL) + """
 SELECT kind, field_name, schema_criterion, json_path,
        list_sort(list(DISTINCT match_value)) AS match_values, count(DISTINCT match_value) AS value_count,
        count(*) AS lines
@@ -431,13 +431,13 @@ def _decoded_column(name: str, type_: str) -> str:
 
 
 EVENT_DECODE = (
-    _with(VALIDITY_CTES)
+    with_ctes(VALIDITY_CTES)
     + "\nSELECT v.value, "
     + ", ".join(_decoded_column(c, _DECODE_TYPES[c]) for c in Q.DECODED_COLUMNS)
     + "\nFROM validity v WHERE v.is_valid"
 )
 
-JSON_PATH_EXTRACT = _with(VALIDITY_CTES, ENTITY_CTES) + f""",
+JSON_PATH_EXTRACT = with_ctes(VALIDITY_CTES, ENTITY_CTES) + f""",
 targets AS (
   SELECT row_number() OVER () AS tid, value, position, schema, data AS node,
          regexp_extract_all('{Q.EXAMPLE_PATH}', {_STEP}) AS st
@@ -447,7 +447,7 @@ SELECT t.value, t.position, t.schema, w.text FROM walked w JOIN targets t USING
 
 
 def _single_selector(field: str, criterion: str, path: str, shape: str) -> str:
-    return _with(VALIDITY_CTES, ENTITY_CTES, _ALL) + f""",
+    return with_ctes(VALIDITY_CTES, ENTITY_CTES, _ALL) + f""",
 targets AS (
   SELECT row_number() OVER () AS tid, e.occ, e.value, e.data AS node,
          regexp_extract_all('{path}', {_STEP}) AS st
@@ -464,12 +464,12 @@ SELECT value FROM matched"""
 
 JSON_OBJECT_MATCH = _single_selector(*Q.OBJECT_SELECTOR, "OBJECT")
 JSON_ARRAY_MATCH = _single_selector(*Q.ARRAY_SELECTOR, "ARRAY")
-FIELD_MATCH = _with(VALIDITY_CTES, _ALL) + f"""
+FIELD_MATCH = with_ctes(VALIDITY_CTES, _ALL) + f"""
 SELECT v.value FROM validity v
 WHERE v.is_valid AND v.f[(SELECT position FROM lay WHERE field_name = '{Q.FIELD_SELECTOR}') + 1]
       IN (SELECT match_value FROM decoded WHERE match_value <> '')"""
 
-CRITERIA_SCHEMA_COVERAGE = _with(VALIDITY_CTES, ENTITY_CTES, _ALL) + f""",
+CRITERIA_SCHEMA_COVERAGE = with_ctes(VALIDITY_CTES, ENTITY_CTES, _ALL) + f""",
 sel AS (SELECT DISTINCT field_name, schema_criterion, json_path FROM decoded WHERE kind = 'json'),
 targets AS (
   SELECT row_number() OVER () AS tid, s.field_name, s.schema_criterion, s.json_path, e.data AS node,
@@ -484,7 +484,7 @@ SELECT s.field_name, s.schema_criterion, s.json_path,
           AND t.schema_criterion = s.schema_criterion AND t.json_path = s.json_path) AS string_results
 FROM sel s"""
 
-INVALID_LINE_EXPOSURE = _with(VALIDITY_CTES, _ALL) + """,
+INVALID_LINE_EXPOSURE = with_ctes(VALIDITY_CTES, _ALL) + """,
 bad_lines AS (SELECT value, count(*) AS occurrences FROM validity WHERE NOT is_valid GROUP BY value)
 SELECT b.value, d.file, d.line_no, b.occurrences
 FROM bad_lines b JOIN decoded d ON d.match_value <> '' AND contains(b.value, d.match_value)"""

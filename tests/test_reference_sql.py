@@ -10,8 +10,11 @@ import duckdb
 import pytest
 
 from scrubline.plans import queries as Q
+from scrubline.plans.people_sql import PEOPLE_SQL
 from scrubline.plans.reference_sql import REFERENCE_SQL
 
+SQL = REFERENCE_SQL | PEOPLE_SQL
+
 
 def normalize(v):
     if isinstance(v, float):
@@ -33,16 +36,16 @@ def tables(data_dir):
 @pytest.fixture(scope="module")
 def duck(tables):
     con = duckdb.connect()
-    for t in ("event_archive", "removal_criteria", "event_layout"):
+    for t in ("event_archive", "removal_criteria", "event_layout", "bulk_criteria", "identity_links"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
     return con
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql(spark, tables, duck, name):
     df = getattr(Q, name)(spark, tables)
     got = Counter(tuple(normalize(r[c]) for c in df.columns) for r in df.collect())
-    rel = duck.execute(REFERENCE_SQL[name])
+    rel = duck.execute(SQL[name])
     assert [d[0] for d in rel.description] == df.columns
     want = Counter(tuple(normalize(v) for v in r) for r in rel.fetchall())
     assert got == want
