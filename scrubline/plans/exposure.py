@@ -1,95 +1,46 @@
 """Invalid lines that still carry a listed value somewhere in their text.
 
-Erasure keeps every undecodable line, so this report finds the ones that would
-leak a person's value. Substring search of many values in many lines has no
-Spark join form short of pairing everything, so the values go into an
-Aho-Corasick automaton, built once per Python worker from a broadcast list and
-run over the distinct invalid lines partition by partition. Values are taken
-in bounded chunks, one pass per chunk, so no single broadcast grows with the
-criteria set.
+Erasure keeps every undecodable line, so this report finds the ones that would leak a person's
+value. A line can only hold a value if it holds any short piece of it. So each value is looked up
+by one piece, the one that fewest other values have, among the pieces of all invalid lines. Only
+lines and values that meet there are compared in full.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.functions.layout import Layout
 from scrubline.operators.events import parse_events
 from scrubline.operators.matching import bounded_broadcast
+from scrubline.session import materialize
 
-try:
-    import ahocorasick
-except ImportError:
-    ahocorasick = None
-
-# Distinct values per broadcast chunk.
-CHUNK_VALUES = 200_000
-
-_AUTOMATA: dict[int, object] = {}
+#: Characters of a piece. A shorter value is its own piece.
+PIECE = 8
 
 
-def _finder(bc):
-    """Build (once per worker and broadcast) a function text -> set of values inside it."""
-    key = bc.id if hasattr(bc, "id") else id(bc)
-    if key not in _AUTOMATA:
-        values = bc.value
-        if ahocorasick is not None:
-            automaton = ahocorasick.Automaton()
-            for v in values:
-                automaton.add_word(v, v)
-            automaton.make_automaton()
+def pieces(text: Column, size: Column) -> Column:
+    """Distinct pieces of a text with `size` characters; none for a shorter text."""
+    places = F.when(F.length(text) >= size, F.sequence(F.lit(1), F.length(text) - size + 1))
+    return F.array_distinct(F.coalesce(F.transform(places, lambda i: F.substr(text, i, size)), F.array().cast("array<string>")))
 
-            def find(text: str) -> set[str]:
-                return {v for _, v in automaton.iter(text)}
-        else:
 
-            def find(text: str) -> set[str]:
-                return {v for v in values if v in text}
-
-        _AUTOMATA[key] = find
-    return _AUTOMATA[key]
+def rarest_pieces(values: DataFrame) -> DataFrame:
+    """match_value, and the `piece` of it that fewest of the values have."""
+    held = values.select("match_value", F.explode(pieces(F.col("match_value"), F.least(F.length("match_value"), F.lit(PIECE)))).alias("piece"))
+    counts = held.groupBy("piece").agg(F.count("*").alias("n"))
+    return held.join(counts, "piece").groupBy("match_value").agg(F.min(F.struct("n", "piece"))["piece"].alias("piece"))
 
 
 def invalid_line_exposure(decoded: DataFrame, lines: DataFrame, layout: Layout) -> DataFrame:
     """value, file, line_no, occurrences for invalid lines containing a criterion's value."""
-    spark = decoded.sparkSession
-    invalid = (
-        parse_events(lines, layout)
-        .where(~F.col("is_valid"))
-        .groupBy("value")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
-    crit = decoded.where(F.col("match_value") != "").select("file", "line_no", "match_value")
-    values = crit.select("match_value").distinct()
-    total = values.count()
-    chunks = max(1, -(-total // CHUNK_VALUES))
-    found_parts = []
-    for c in range(chunks):
-        part = values.where(F.pmod(F.xxhash64("match_value"), F.lit(chunks)) == c) if chunks > 1 else values
-        chunk_values = [r.match_value for r in part.select("match_value").collect()]
-        if not chunk_values:
-            continue
-        bc = spark.sparkContext.broadcast(chunk_values)
-
-        def scan(batches: Iterator[pd.DataFrame], bc=bc) -> Iterator[pd.DataFrame]:
-            find = _finder(bc)
-            for pdf in batches:
-                out_v, out_m, out_o = [], [], []
-                for text, occ in zip(pdf["value"], pdf["occurrences"]):
-                    for m in find(text):
-                        out_v.append(text)
-                        out_m.append(m)
-                        out_o.append(occ)
-                yield pd.DataFrame({"value": out_v, "match_value": out_m, "occurrences": out_o})
-
-        found_parts.append(invalid.mapInPandas(scan, "value string, match_value string, occurrences bigint"))
-    if not found_parts:
-        return spark.createDataFrame([], "value string, file string, line_no bigint, occurrences bigint")
-    found = found_parts[0]
-    for p in found_parts[1:]:
-        found = found.unionByName(p)
-    return found.join(bounded_broadcast(crit), "match_value").select("value", "file", "line_no", "occurrences")
+    counted = parse_events(lines, layout).where(~F.col("is_valid")).groupBy("value").agg(F.count("*").alias("occurrences"))
+    invalid = materialize(counted.withColumn("line", F.sha2("value", 256)))
+    asked = decoded.where("match_value <> ''").select("file", "line_no", "match_value")
+    looked_up = materialize(rarest_pieces(asked.select("match_value").distinct()))
+    sizes = [r.size for r in looked_up.select(F.length("piece").alias("size")).distinct().collect()]  # PIECE at most
+    held = F.flatten(F.array(*(pieces(F.col("value"), F.lit(size)) for size in sizes))) if sizes else F.array().cast("array<string>")
+    met = invalid.select("line", F.explode(held).alias("piece")).join(bounded_broadcast(looked_up), "piece").select("line", "match_value")
+    found = met.join(invalid, "line").where(F.contains("value", "match_value"))
+    return found.join(asked, "match_value").select("value", "file", "line_no", "occurrences")

@@ -27,8 +27,12 @@ from scrubline.operators.events import (
     parse_events,
 )
 from scrubline.operators.matching import LITERAL_CAP, CompiledCriteria, bounded_broadcast
+from scrubline.session import materialize
 from scrubline.sources.archive import folder_of
 
+#: Slices in which a sample's random keys are counted.
+KEY_SLICES = 4096
+
 # ------------------------------------------------------------------ archive side
 
 
@@ -452,6 +456,23 @@ def removal_by_schema(compiled: CompiledCriteria, lines: DataFrame, layout: Layo
     )
 
 
+def smallest_keys(keyed: DataFrame, n: int) -> DataFrame:
+    """The n rows with the smallest `_k`, a random number from 0 to 1, still spread over many tasks.
+
+    Rows are counted by slice of the key. Only the slice in which the n-th one lies is sorted.
+    """
+    keyed = materialize(keyed.withColumn("_slice", F.floor(F.col("_k") * KEY_SLICES)))
+    before = 0
+    for last, rows in sorted(tuple(r) for r in keyed.groupBy("_slice").count().collect()):
+        if before + rows >= n:
+            break
+        before += rows
+    else:
+        return keyed.drop("_slice")
+    rest = keyed.where(F.col("_slice") == last).orderBy("_k").limit(n - before)
+    return keyed.where(F.col("_slice") < last).unionByName(rest).drop("_slice")
+
+
 def guard_estimate_sampled(
     compiled: CompiledCriteria, lines: DataFrame, fraction: float = 0.01, floor: int = 100_000, seed: int | None = None
 ) -> DataFrame:
@@ -468,8 +489,7 @@ def guard_estimate_sampled(
     else:
         # Oversample by a safe margin, then keep the n rows with the smallest keys.
         p = min(1.0, (n + 10 * math.sqrt(n) + 100) / total)
-        keyed = lines.sample(False, p, seed).withColumn("_k", F.rand(seed))
-        sample = keyed.orderBy("_k").limit(n).drop("_k")
+        sample = smallest_keys(lines.sample(False, p, seed).withColumn("_k", F.rand(seed)), n).drop("_k")
     flagged = compiled.flag(sample, keep=["value"], with_validity=False)
     row = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if("matched").alias("m")).first()
     size, matched = int(row["n"]), int(row["m"])

@@ -2,9 +2,11 @@
 
 import json
 import os
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import LAYOUT, criteria_df, entity, envelope, field_criterion, json_criterion, line, lines_df
 from scrubline.operators import criteria as C
@@ -134,6 +136,24 @@ def test_invalid_line_exposure_finds_substrings(spark):
     assert [(r.value, r.line_no, r.occurrences) for r in rows] == [(leak, 1, 2)]
 
 
+def test_invalid_line_exposure_against_all_pairs(spark):
+    rng = random.Random(4)
+    made = lambda n: "".join(rng.choices("ab1.é漢", k=n))
+    values = ["acct-000001", "acct-000002", "acct-000012", "a", "é漢", "", "x" * 9, *(made(rng.randrange(1, 12)) for _ in range(40))]
+    broken = [line(txn_id=made(30) + rng.choice(values) + made(3)) for _ in range(40)] + ["", "a", "acct-000012"]
+    decoded, _ = compiled_for(spark, [field_criterion("user_ipaddress", v) for v in values])
+    rows = X.invalid_line_exposure(decoded, lines_df(spark, broken), LAYOUT).collect()
+    want = {(x, i) for x in broken for i, v in enumerate(values, 1) if v and v in x}
+    assert {(r.value, r.line_no) for r in rows} == want and len(rows) == len(want)
+
+
+def test_smallest_keys(spark):
+    rows = spark.range(5000).withColumn("_k", F.rand(1)).cache()
+    keys = sorted(r._k for r in rows.collect())
+    for n in (0, 1, 1700, 5000, 6000):
+        assert sorted(r._k for r in R.smallest_keys(rows, n).collect()) == keys[:n]
+
+
 def test_sampled_estimate_brackets_the_share(spark):
     values = [line(ip="a" if i % 4 == 0 else "b", event_id=str(i)) for i in range(400)]
     _, compiled = compiled_for(spark, [field_criterion("user_ipaddress", "a")])
