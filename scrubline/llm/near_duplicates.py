@@ -3,7 +3,10 @@
 MinHash samples of each distinct shingle set are cut into bands; sets that share a band are
 candidates. The samples are also folded into an odd sketch, a bitmap of parities: the number of
 bits in which two sketches differ tells how far apart two similar sets are, so unlikely
-candidates go before their shingles are read. What remains is confirmed on the whole sets.
+candidates go before their shingles are compared. What remains is confirmed on the whole sets.
+
+A band may hold very many sets. They are first compared with one of them, which joins most. Those
+still apart are then compared with all others of the band in blocks, which only links leave.
 """
 
 from __future__ import annotations
@@ -15,14 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.llm.components import connected_components
-from scrubline.llm.text import Work, hash_words, map_texts, mix, stored
+from scrubline.llm.text import Work, hash_words, map_texts, mix, rows_of, stored
+from scrubline.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 BANDS, ROWS = 32, 4
 SKETCH_BITS = 512
+#: Members of a band that one task compares with as many others.
 BLOCK = 500
+#: Shingles of a set that go into the blocks: the smallest hashes. Sets up to this size are compared whole there.
+SAMPLE = 1000
 #: Most bits in which sketches of a likely pair differ. A pair at SIMILARITY exceeds it once in 500,000 times, less often than it shares no band.
 MOST_BITS = 96
 _ODD = np.random.default_rng(11).integers(0, 2**63, BANDS * ROWS + SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -75,7 +81,11 @@ def _signatures() -> Work:
 
 
 def _sets() -> Work:
-    return lambda texts: {"shingles": [s.tobytes() for s in shingle_sets(texts)]}
+    def work(texts: list[str]) -> dict[str, list]:
+        found = list(shingle_sets(texts))
+        return {"shingles": [s.tobytes() for s in found], "sample": [(s[:SAMPLE] >> np.uint64(32)).astype(np.uint32).tobytes() for s in found]}
+
+    return work
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -92,72 +102,95 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(check, pairs.select("a", "b").schema)
 
 
-def _unlike_members(banded: DataFrame, members: DataFrame, components: DataFrame, closest: bool) -> DataFrame:
-    """Likely pairs (a, b) of members that share a band but no component yet: all of them, or each member's closest in a block.
+def alike(own: np.ndarray, size: int, others: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each of the other sets is similar enough to `own` by their samples, and whether that is sure.
 
-    A band's members are compared in blocks of bounded size, each pair of blocks on its own.
-    Comparing two sketches takes a few instructions, and only likely pairs leave the block.
+    Samples hold the smallest hashes, so up to the end of the shorter one both are complete. The
+    share of common hashes up to there is exact for whole sets. For others it must come within five
+    standard deviations of SIMILARITY.
     """
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group in batch.column(0):
-                values = group.values
-                ids, component, size = (values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
-                sketches = values.field(3).flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(len(ids), -1)
-                for i in range(len(ids)):
-                    others = np.flatnonzero(component != component[i]) if closest else i + 1 + np.flatnonzero(component[i + 1 :] != component[i])
-                    apart = np.bitwise_count(sketches[i] ^ sketches[others]).sum(1, dtype=int)
-                    alike = np.minimum(size[i], size[others]) >= SIMILARITY * np.maximum(size[i], size[others])
-                    likely = (apart <= MOST_BITS) & alike
-                    found = ids[others[likely]]
-                    if closest and len(found):
-                        found = found[[np.lexsort((found, apart[likely]))[0]]]
-                    if len(found):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(found, ids[i])), pa.array(np.maximum(found, ids[i]))], names=["a", "b"])
-
-    known = members.join(components, F.col("doc_id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "doc_id").alias("component"), "n_shingles", "sketch")
-    placed = banded.join(known, "doc_id")
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high")
-    block = lambda: F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    rows = placed.join(mixed.select("band", F.ceil(F.col("n") / BLOCK).alias("blocks")), "band").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    rows = rows.groupBy("band", F.least(block(), "other").alias("first"), F.greatest(block(), "other").alias("second"))
-    return rows.agg(F.collect_list(F.struct("doc_id", "component", "n_shingles", "sketch")).alias("rows")).select("rows").mapInArrow(compare, "a long, b long").distinct()
+    most = 2**32
+    ends = np.array([min(own[-1] if size > len(own) else most, x[-1] if n > len(x) else most) for x, n in zip(others, sizes, strict=True)])
+    values, starts = np.concatenate(others), np.cumsum([0, *map(len, others[:-1])])
+    known = values <= np.repeat(ends, [len(x) for x in others])
+    common = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+    shared = np.add.reduceat((known & common).astype(np.int64), starts)
+    union = np.searchsorted(own, ends, "right") + np.add.reduceat(known.astype(np.int64), starts) - shared
+    whole = ends == most
+    slack = np.where(whole, 0, 5 * np.sqrt(SIMILARITY * (1 - SIMILARITY) / np.maximum(union, 1)))
+    return shared >= (SIMILARITY - slack) * union, whole
+
+
+def _links_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Likely links between members that are apart, one for each component that a member is surely linked with."""
+    for batch in batches:
+        for group in batch.column(0):
+            values = group.values
+            ids, component, size, apart, asked = (values.field(i).to_numpy(zero_copy_only=False) for i in range(5))
+            sketches = values.field(5).flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(len(ids), -1)
+            samples = [np.frombuffer(x.as_buffer(), np.uint32) for x in values.field(6)]
+            targets = np.flatnonzero(~asked)
+            for i in np.flatnonzero(asked):
+                # two members that are both apart meet twice, and are compared once
+                others = targets[(component[targets] != component[i]) & ~(apart[targets] & (ids[targets] < ids[i]))]
+                others = others[np.minimum(size[i], size[others]) >= SIMILARITY * np.maximum(size[i], size[others])]
+                others = others[np.bitwise_count(sketches[i] ^ sketches[others]).sum(1, dtype=int) <= MOST_BITS]
+                if not len(others):
+                    continue
+                linked, sure = alike(samples[i], size[i], [samples[j] for j in others], size[others])
+                surely = others[linked & sure]
+                firsts = surely[np.unique(component[surely], return_index=True)[1]]
+                open_ones = others[linked & ~sure]
+                found = ids[np.concatenate([firsts, open_ones[~np.isin(component[open_ones], component[firsts])]])]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(found, ids[i])), pa.array(np.maximum(found, ids[i]))], names=["a", "b"])
+
+
+def _links_apart(members: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Likely links (a, b) between members that share a band but no component.
+
+    Members outside the largest component of their band are asked for; everyone in the band is
+    compared with them. A block holds some of those asked for and some of the others.
+    """
+    known = members.join(components, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
+    banded = known.select(F.explode("bands").alias("band"), "doc_id", "component")
+    shares = banded.groupBy("band", "component").agg(F.count("*").alias("n"))
+    mixed = shares.groupBy("band").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    blocks = lambda n: F.ceil(n / BLOCK)
+    mixed = mixed.select("band", F.col("main.component").alias("main"), blocks(F.col("all")).alias("blocks"), blocks(F.col("all") - F.col("main.n")).alias("asked_blocks"))
+    placed = banded.join(mixed, "band").withColumn("apart", F.col("component") != F.col("main"))
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    columns = ["band", "doc_id", "component", "apart"]
+    targets = placed.select(*columns, F.lit(False).alias("asked"), own("blocks").alias("block"), every("asked_blocks").alias("asked_block"))
+    asked = placed.where("apart").select(*columns, F.lit(True).alias("asked"), own("asked_blocks").alias("asked_block"), every("blocks").alias("block"))
+    rows = targets.unionByName(asked).join(members.select("doc_id", "n_shingles", "sketch").join(sets.select("doc_id", "sample"), "doc_id"), "doc_id")
+    row = F.struct("doc_id", "component", "n_shingles", "apart", "asked", "sketch", "sample")
+    return rows.groupBy("band", "block", "asked_block").agg(F.collect_list(row).alias("rows")).select("rows").mapInArrow(_links_in_blocks, "a long, b long").distinct()
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (smallest doc_id that links reach) of every document.
 
     Documents are linked from SIMILARITY on. Copies of one shingle set are one member, whatever
-    their number. Texts without words, null texts included, have no shingles and no links.
+    their number. Texts without words, null texts included, have no shingles and no links. Rows
+    that repeat a doc_id are one document; if their texts differ, it has the links of both.
 
-    Members of a band are first compared with the smallest of them, then with the closest one
-    they are still apart from, which joins large groups without looking at all their pairs.
-    At last, every likely pair that is still apart is compared. A pair at SIMILARITY is missed
-    once in some 140,000 times, because it shares no band or its sketches differ too much; closer
-    pairs are missed far less often.
+    Members of a band are first compared with the smallest of them. Then all that are still apart
+    are compared. A pair at SIMILARITY is missed once in some 140,000 times, because it shares no
+    band or its sketches differ too much; closer pairs are missed far less often.
     """
     signed = stored(map_texts(documents, "doc_id", "n_shingles long, set_key binary, bands array<long>, sketch array<long>", _signatures))
     members = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min_by(F.struct("doc_id", "n_shingles", "bands", "sketch"), "doc_id").alias("m")).select("set_key", "m.*")
     members = stored(members)
     banded = members.select(F.explode("bands").alias("band"), "doc_id")
     hubs = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = banded.join(hubs, "band").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    met = stored(banded.join(hubs, "band").select("a", F.col("doc_id").alias("b")).distinct())
+    sets = stored(map_texts(rows_of(documents, met.select(F.col("b").alias("doc_id")).distinct()), "doc_id", "shingles binary, sample binary", _sets))
     left, right = (members.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
     bits = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-    likely = pairs.join(left, "a").join(right, "b").where((bits <= MOST_BITS) & (F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b"))).select("a", "b")
-
-    def confirmed(likely: DataFrame) -> DataFrame:
-        likely = stored(likely)
-        needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        return stored(_confirmed(likely, map_texts(documents.join(needed, "doc_id", "left_semi"), "doc_id", "shingles binary", _sets)))
-
-    links = confirmed(likely)
-    components = connected_components(links)
-    for closest in (True, False):
-        more = confirmed(_unlike_members(banded, members, components, closest))
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            components = connected_components(links)
+    near = (bits <= MOST_BITS) & (F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b"))
+    links = stored(_confirmed(met.where("a < b").join(left, "a").join(right, "b").where(near).select("a", "b"), sets))
+    more = _confirmed(stored(_links_apart(members, connected_components(links), sets)), sets)
+    components = connected_components(links.unionByName(more))
     grouped = members.join(components, F.col("doc_id") == F.col("node"), "left").select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
     return signed.join(grouped, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 Work = Callable[[list[str]], dict[str, Any]]
 SLICE_CHARS = 4_000_000
+#: Bits that stand for a set of ids when it is sent to all executors, as 32 MB at most.
+ID_BITS = 1 << 28
 
 _SPACES = np.zeros(256, bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -83,6 +85,21 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def rows_of(table: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of a table whose key is among `ids`, a table of one column with that name.
+
+    A bitmap of hashed ids, which has the same size for any number of them, goes to all executors.
+    So only rows that may belong to `ids` are moved. If there are so many that the bitmap is full,
+    all rows are, and the result is the same.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(ID_BITS))
+    block, bit = F.shiftright(place, 15), place.bitwiseAND(32767)
+    bitmap = ids.select(block.alias("_block"), bit.alias("_bit")).groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return table.join(F.broadcast(bitmap), (block == F.col("_block")) & held, "left_semi").join(ids, key, "left_semi")
+
+
 def fold(key: str, folds: int) -> F.Column:
     """The fold of a row, from the CRC-32 of its key as text."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
