@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from scrubline.llm.text import Work, map_texts
+from scrubline.llm.text import Taken, Work, map_texts
 
 KINDS = ("email", "ip", "card", "phone")
 MAX_DOCUMENTS = 5_000
@@ -83,7 +83,11 @@ def proposals(text: str) -> list[tuple[int, int, str]]:
 
 def open_proposals(text: str, strict: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
     """The proposals that overlap none of the strict spans."""
-    return [s for s in proposals(text) if not any(a < s[1] and s[0] < b for a, b in strict)]
+    found = proposals(text)
+    if not found:
+        return []
+    taken = Taken(len(text), strict)
+    return [s for s in found if taken.is_free(s[0], s[1])]
 
 
 def loosened(kind: str, value: str) -> list[str]:
@@ -207,9 +211,12 @@ def find_pii(text: str, trees: Trees) -> tuple[list[tuple[int, int, str]], list[
         return strict, []
     scores = trees.score(np.array([features(text, *s) for s in loose], int))
     added: list[tuple[int, int, str]] = []
+    taken = Taken(len(text))
     for i in np.argsort(-scores, kind="stable"):
-        if scores[i] >= trees.threshold and not any(a < loose[i][1] and loose[i][0] < b for a, b, _ in added):
+        begin, end, _ = loose[i]
+        if scores[i] >= trees.threshold and taken.is_free(begin, end):
             added.append(loose[i])
+            taken.take(begin, end)
     return strict, sorted(added, key=order)
 
 

@@ -44,8 +44,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rated_quality(labels: DataFrame) -> DataFrame:
-    """Ratings from labels: 0 for poor text, 1 for sound but toxic text, 2 for sound and clean text."""
-    return labels.select("doc_id", F.when(F.col("quality") == 0, 0).otherwise(2 - F.col("toxic")).alias("grade"))
+    """Ratings from labels: 0 for poor text, 1 for sound but toxic text, 2 for sound and clean text; rows without a label have none."""
+    return labels.select("doc_id", F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic")).alias("grade")).dropna()
 
 
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,12 +87,18 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Token totals by source and language once repeated texts are taken out: one batch adds all documents, a second withdraws the copies."""
+    """Documents and tokens by source and language, and how many are left without repeated texts.
+
+    One batch adds all documents, a second one withdraws the copies.
+    """
     counts = token_rollups.stored_counts(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken"), "byte_bpe_50k")
     rollup = shared_folder(spark)
     token_rollups.commit_changes(token_rollups.signed_changes(None, counts), rollup, "load")
     token_rollups.commit_changes(token_rollups.repeated_texts(counts), rollup, "copies")
-    return token_rollups.token_totals(spark, rollup)
+    everything = token_rollups.token_totals(spark, rollup, ["load"])
+    left = token_rollups.token_totals(spark, rollup).withColumnsRenamed({"documents": "distinct_documents", "tokens": "distinct_tokens"})
+    same = [everything[c].eqNullSafe(left[c]) for c in token_rollups.GROUPS]
+    return everything.join(left, same, "left").select(*(everything[c] for c in everything.columns), *(F.coalesce(left[f"distinct_{c}"], F.lit(0)).alias(f"distinct_{c}") for c in ("documents", "tokens")))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.llm.text import Work, map_texts
+from scrubline.llm.text import Taken, Work, map_texts
 
 KINDS = ("assign", "access", "hex", "random")
 #: Splits text before the vocabulary is applied; it belongs to the vocabulary file.
@@ -54,11 +54,8 @@ def find_secrets(text: str, vocabulary: tiktoken.Encoding) -> list[tuple[int, in
     known = [(*m.span(), "assign") for m in _NAMED.finditer(text) if len(m[1]) >= 6]
     known += [(*m.span(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     known += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-    added = [
-        (*m.span(), "random")
-        for m in _UNBROKEN.finditer(text)
-        if looks_random(m[0], vocabulary) and not any(a < m.end() and m.start() < b for a, b, _ in known)
-    ]
+    taken = Taken(len(text), known)
+    added = [(*m.span(), "random") for m in _UNBROKEN.finditer(text) if taken.is_free(*m.span()) and looks_random(m[0], vocabulary)]
     return sorted(known + added, key=lambda x: (x[0], KINDS.index(x[2])))
 
 

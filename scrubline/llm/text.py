@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
-from tempfile import mkdtemp
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
@@ -15,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scrubline.sources.storage import scratch_root
+
 Work = Callable[[list[str]], dict[str, Any]]
 SLICE_CHARS = 4_000_000
 #: Bits that stand for a set of ids when it is sent to all executors, as 32 MB at most.
@@ -69,10 +70,7 @@ def sampled(documents: DataFrame, max_rows: int, key: str = "doc_id") -> pd.Data
 
 def shared_folder(spark: SparkSession) -> str:
     """A new folder name under the session's checkpoint folder, which all executors can reach."""
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or mkdtemp(prefix="checkpoints-"))
-    return f"{context.getCheckpointDir()}/{uuid.uuid4().hex}"
+    return f"{scratch_root(spark)}/{uuid.uuid4().hex}"
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -105,6 +103,21 @@ def fold(key: str, folds: int) -> F.Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+class Taken:
+    """Which characters of a text are taken by spans; a question costs as much as its span is long."""
+
+    def __init__(self, length: int, spans: Iterable[tuple] = ()):
+        self._marks = bytearray(length)
+        for begin, end, *_ in spans:
+            self.take(begin, end)
+
+    def take(self, begin: int, end: int) -> None:
+        self._marks[begin:end] = b"\1" * (end - begin)
+
+    def is_free(self, begin: int, end: int) -> bool:
+        return self._marks.find(1, begin, end) < 0
+
+
 def words(text: str) -> list[bytes]:
     """Words between ASCII white space, with A-Z in lower case."""
     return text.encode().lower().split()

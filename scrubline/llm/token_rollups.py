@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Sequence
 
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +20,35 @@ from scrubline.llm.text import Work, map_texts, stored
 from scrubline.sources.storage import delete_own, exists, rename
 
 GROUPS = ("source", "lang", "tokenizer")
+#: White space, in the sense of the pattern that splits texts, in runs that are too long for that pattern.
+_LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
+
+
+def token_counter(vocabulary: tiktoken.Encoding) -> Callable[[str], int]:
+    """A function that counts the tokens of a text of any kind.
+
+    The tokenizer's pattern fails on very long runs of white space. It makes one piece of such a run,
+    without the last character if a word follows; that piece is therefore cut out and encoded on its own.
+    """
+    unsplit = tiktoken.Encoding(f"{vocabulary.name}-unsplit", pat_str="(?s).+", mergeable_ranks=vocabulary._mergeable_ranks, special_tokens={})
+
+    def count(text: str) -> int:
+        total = at = 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            total += len(vocabulary.encode_ordinary(text[at : run.start()])) + len(unsplit.encode_ordinary(text[run.start() : end]))
+            at = end
+        return total + len(vocabulary.encode_ordinary(text[at:]))
+
+    return count
 
 
 def count_tokens(documents: DataFrame, vocabulary_path: str, tokenizer: str) -> DataFrame:
     """doc_id, source, lang, tokenizer (the name given), text_key (digest) and n_tokens of every whole text; null texts have none."""
 
     def start() -> Work:
-        vocabulary = load_vocabulary(vocabulary_path)
-        return lambda texts: {"n_tokens": [len(vocabulary.encode_ordinary(t)) for t in texts]}
+        count = token_counter(load_vocabulary(vocabulary_path))
+        return lambda texts: {"n_tokens": [count(t) for t in texts]}
 
     labelled = documents.select(F.struct("doc_id", "source", "lang", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_key")).alias("row"), "text")
     return map_texts(labelled, "row", "n_tokens long", start).select("row.*", F.lit(tokenizer).alias("tokenizer"), "n_tokens")
@@ -80,7 +103,9 @@ def commit_changes(changes: DataFrame, folder: str, batch: str) -> bool:
     return True
 
 
-def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """source, lang, tokenizer, documents and tokens over all committed batches; groups that are empty by now are left out."""
-    batches = spark.read.schema("source string, lang string, tokenizer string, documents long, tokens long").parquet(folder)
+def token_totals(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+    """source, lang, tokenizer, documents and tokens over all committed batches, or those named; groups that are empty by now are left out."""
+    batches = spark.read.schema("source string, lang string, tokenizer string, documents long, tokens long, batch string").parquet(folder)
+    if names is not None:
+        batches = batches.where(F.col("batch").isin(list(names)))
     return batches.groupBy(*GROUPS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents <> 0 OR tokens <> 0")
