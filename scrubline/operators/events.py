@@ -37,9 +37,11 @@ def entities_column(field_name: str) -> str:
     return f"entities__{field_name}"
 
 
-def parse_events(lines: DataFrame, layout: Layout, entity_fields: Iterable[str] = ()) -> DataFrame:
+def parse_events(lines: DataFrame, layout: Layout, entity_fields: Iterable[str] = (), all_bad_slots: bool = False) -> DataFrame:
     """Add `fields`, `field_count`, `is_valid`, `bad_slot` and bound JSON columns.
 
+    With `all_bad_slots`, also `bad_slots`: every slot that does not decode, in order.
+
     `lines` needs a `value` column; its other columns are carried along. For
     each JSON slot a `json__<name>` variant is bound, and for each name in
     `entity_fields` an `entities__<name>` array of its entities.
@@ -67,7 +69,10 @@ def parse_events(lines: DataFrame, layout: Layout, entity_fields: Iterable[str]
         ok = F.col(f"_ok_{s.position}")
         is_valid = is_valid & ok
         bad_slot = bad_slot.when(~ok, F.lit(s.position))
-    keep = [c for c in with_checks.columns if not c.startswith("_ok_")]
+    keep = [F.col(c) for c in with_checks.columns if not c.startswith("_ok_")]
+    if all_bad_slots:
+        bad = [F.when(~F.col(f"_ok_{s.position}"), F.lit(s.position)) for s in layout.typed_slots]
+        keep.append(F.array_compact(F.array(*bad).cast("array<int>")).alias("bad_slots"))
     parsed = with_checks.select(
         *keep,
         F.size(fields).alias("field_count"),
