@@ -250,12 +250,18 @@ def score_texts(documents: DataFrame) -> DataFrame:
     # rows of single words stay small: their count gives the base score later. Both tables grow with the corpus, so neither is broadcast
     rare = parts.select("number", "phrase", "word").where("word IS NOT NULL")
     rare = rare.join(vocabulary.where(F.col("n") <= COMMON_SHARE * tokens).select("word", "n", "score").hint("merge"), "word").drop("word")
-    both = phrases.drop("learn").unionByName(rare, allowMissingColumns=True).join(learned.hint("merge"), "phrase", "left")
-    # a phrase's own row decides between its count and its words; rows of single words add to the latter
-    chance = F.when(F.col("n").isNotNull(), 0.0).otherwise(F.log10(F.coalesce(PHRASE_CHANCE * F.col("times") / total, F.lit(1 - PHRASE_CHANCE))))
-    score = chance + F.when(F.col("times").isNull(), F.col("score")).otherwise(0.0)
-    return both.groupBy("number").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("n_tokens"), F.sum(F.coalesce("known", (F.col("n") > 0).cast("long"))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        F.sum(F.coalesce("base", F.log10((F.col("n") + 0.5) / (tokens + 0.5 * (kinds + 1))))).alias("base_score"), F.sum(score).alias("score"),
+    both = phrases.drop("learn").unionByName(rare, allowMissingColumns=True)
+    # the words of a phrase are added up with the phrase's own row, so that only one row for each phrase of a text moves on
+    whole = F.col("n").isNull()
+    gathered = both.groupBy("number", "phrase").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("tokens"), F.count_if(whole).alias("here"), F.sum("score").alias("score"),
+        F.sum(F.coalesce("known", (F.col("n") > 0).cast("long"))).alias("known"),
+        F.sum(F.coalesce("base", F.log10((F.col("n") + 0.5) / (tokens + 0.5 * (kinds + 1))))).alias("base"),
+    )
+    # a phrase has the probability of its own count or, if it is new, that of its words
+    chance = F.log10(F.coalesce(PHRASE_CHANCE * F.col("times") / total, F.lit(1 - PHRASE_CHANCE)))
+    score = F.col("here") * chance + F.when(F.col("times").isNull(), F.col("score")).otherwise(0.0)
+    return gathered.join(learned.hint("merge"), "phrase", "left").groupBy("number").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        F.sum("base").alias("base_score"), F.sum(score).alias("score"),
     ).drop("number")
