@@ -253,7 +253,8 @@ def score_texts(documents: DataFrame) -> DataFrame:
     both = phrases.drop("learn").unionByName(rare, allowMissingColumns=True)
     # the words of a phrase are added up with the phrase's own row, so that only one row for each phrase of a text moves on
     whole = F.col("n").isNull()
-    gathered = both.groupBy("number", "phrase").agg(
+    # (rows are narrower than partial sums, so they are moved before anything is added up)
+    gathered = both.repartition("number", "phrase").groupBy("number", "phrase").agg(
         F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("tokens"), F.count_if(whole).alias("here"), F.sum("score").alias("score"),
         F.sum(F.coalesce("known", (F.col("n") > 0).cast("long"))).alias("known"),
         F.sum(F.coalesce("base", F.log10((F.col("n") + 0.5) / (tokens + 0.5 * (kinds + 1))))).alias("base"),
