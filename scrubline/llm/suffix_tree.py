@@ -1,14 +1,14 @@
 """Score texts with a probabilistic suffix tree.
 
-A state of the tree is the end of a word so far, of variable length. A longer state is kept only
-where the corpus has enough of it and its next letters differ from those of the shorter state.
-The probability of a letter comes from the longest kept state, smoothed with the shorter ones.
-Whole words are the longest states of all: a word's count in the corpus gives its probability
-directly, less a discount, and the tree shares the discounted part among all spellings.
-
-Passages that texts repeat are states too. Texts are cut into phrases after words that a hash
-picks, so equal passages give equal phrases wherever they stand. A phrase of the corpus has the
-probability of its count; any other one is scored word by word.
+Each word is scored after the longest kept context of words before it (see word_contexts). A word that
+no context knows has the probability of its own count, less a discount. The discounted part is shared
+among words never seen, which a tree of letters spells: there, a state is the end of a word so far, and a
+longer state is kept only where its next letters differ from those of the shorter one.
+
+Passages that texts repeat are states too, of any length. Texts are cut into phrases after words that a
+hash picks, so equal passages give equal phrases wherever they stand. A phrase that occurs at least twice
+in training has the probability of its count. One that occurs once has not, so a text's own place in
+training does not make it likely.
 """
 
 from __future__ import annotations
@@ -21,29 +21,32 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scrubline.llm.text import hash_words, mix, slices, stored, words
+from scrubline.llm.text import ID_BITS, hash_words, mix, slices, stored, words
+from scrubline.llm.word_contexts import DISCOUNT, WordContexts
 
 DEPTH = 7
 #: A state needs this part of all letters, which also bounds the number of states by DEPTH / LEAST_SHARE.
 LEAST_SHARE = 2e-6
 LEAST_DIVERGENCE = 0.01
 SMOOTHING = 5.0
-DISCOUNT = 0.75
 #: Words with more than this part of all tokens go to every task; there can be no more than its inverse.
 COMMON_SHARE = 5e-7
+#: Words and contexts with at least this part of all tokens form contexts; no length has more of them than its inverse.
+CONTEXT_SHARE = 1e-5
+#: Words before a word that can decide on it, besides repeated phrases.
+WORDS_BEFORE = 2
 #: Ends each text; no word holds a space.
 END = " "
 END_CHANCE = 0.01
 HELD_WORDS = 300_000
 #: One word in so many ends a phrase.
 PHRASE_WORDS = 16
-#: The probability that the next phrase is one of the corpus.
-PHRASE_CHANCE = 0.25
 _END_HASH = np.uint64(0)
 
 
@@ -187,75 +190,135 @@ def cut_phrases(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return begins, keys.view(np.int64), np.searchsorted(ends, begins, side="right")
 
 
+def _tokens(texts: list[bytes], ranks: dict[bytes, int]) -> tuple[list[bytes], np.ndarray]:
+    """All words and ends of some texts, and their ranks."""
+    tokens = [w for t in texts for w in (*t.split(), END.encode())]
+    return tokens, np.fromiter(map(ranks.get, tokens, repeat(0)), np.int64, len(tokens))
+
+
+def _count_repeats(learned: DataFrame, ranks: Broadcast, contexts: WordContexts, phrases: bool) -> DataFrame:
+    """kind, key and n: how often each context of the next length is followed by each word, and each phrase occurs.
+
+    Kind 'phrases' has one row with the number of all phrases.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            whole = [(t or "").encode().lower() for t in batch.column(0).to_pylist()]
+            for begin, end in slices(whole):
+                found = {"context": contexts.next_keys(_tokens(whole[begin:end], ranks.value)[1])}
+                if phrases:
+                    found["phrase"] = cut_phrases(whole[begin:end])[1]
+                    found["phrases"] = np.zeros(len(found["phrase"]), np.int64)
+                for kind, keys in found.items():
+                    keys, counts = np.unique(keys, return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"kind": pa.array([kind] * len(keys), pa.string()), "key": keys, "n": counts})
+
+    return learned.select("text").mapInArrow(run, "kind string, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+
+
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """ID_BITS bits, of which those are set that the keys' last bits number."""
+    place = F.col("key").bitwiseAND(ID_BITS - 1)
+    blocks = keys.groupBy(F.shiftright(place, 15).alias("block")).agg(F.bitmap_construct_agg(place.bitwiseAND(32767)).alias("bits"))
+    bits = np.zeros((ID_BITS >> 15, 4096), np.uint8)
+    for block, own in blocks.toLocalIterator():
+        bits[block] = np.frombuffer(own, np.uint8)
+    return bits.ravel()
+
+
 def score_texts(documents: DataFrame) -> DataFrame:
     """Scores of whole texts (doc_id, text, learn), learned from the rows where `learn` holds.
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens seen in training), train_tokens,
-    base_score (log10 probability by smoothed word counts) and score (by phrases, words and the
-    suffix tree). A null or empty text is its end alone.
+    base_score (log10 probability by smoothed word counts) and score (by the suffix tree). A null or
+    empty text is its end alone. Each row is scored on its own, also where a doc_id repeats.
     """
+    share = documents.sparkSession.sparkContext.broadcast
     documents = documents.withColumn("learn", F.coalesce("learn", F.lit(False)))
+    learned = documents.where("learn")
     vocabulary = stored(count_words(documents))
     tokens, kinds = vocabulary.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tree = documents.sparkSession.sparkContext.broadcast(_fit(vocabulary))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, n = batch.column("word").to_pylist(), batch.column("n").to_numpy().astype(float)
-            spelled = spelling_scores(tree.value, [w.encode() for w in texts]) + np.log10(1 - END_CHANCE)
-            spelled[[i for i, w in enumerate(texts) if w == END]] = np.log10(END_CHANCE)
-            shared = np.log10(DISCOUNT * kinds / tokens) if tokens else 0.0
-            with np.errstate(divide="ignore"):
-                counted = np.log(np.maximum(n - DISCOUNT, 0) / max(tokens, 1))
-            score = np.logaddexp(counted, (spelled + shared) * np.log(10)) / np.log(10)
-            base = np.log10((n + 0.5) / (tokens + 0.5 * (kinds + 1)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(base), pa.array(score)], names=["word", "n", "base", "score"])
-
-    vocabulary = stored(vocabulary.mapInArrow(run, "word string, n long, base double, score double"))
-    # both scores of a word in one number, so that one sum adds up both
-    common = documents.sparkSession.sparkContext.broadcast({w.encode(): complex(b, s) for w, b, s in vocabulary.where(F.col("n") > COMMON_SHARE * tokens).select("word", "base", "score").toPandas().itertuples(index=False)})
+    spelling = share(_fit(vocabulary))
+    unseen = float(np.log10(DISCOUNT * kinds / tokens)) if tokens else 0.0
+
+    is_common = (F.col("n") > COMMON_SHARE * tokens) | (F.col("word") == END)
+    common = vocabulary.where(is_common).toPandas()
+    common = common.iloc[np.lexsort([common["word"], -common["n"], common["word"] != END])]
+    counts = common["n"].to_numpy()
+    ranks = share({w.encode(): i for i, w in enumerate(common["word"], 1)})
+    base = np.concatenate([[0.0], np.log10((counts + 0.5) / (tokens + 0.5 * (kinds + 1)))])
+    alone = np.where(counts > 0, np.log10(np.maximum(counts - DISCOUNT, 0.1) / max(tokens, 1)), unseen + np.log10(END_CHANCE))
+    least = max(2, CONTEXT_SHARE * tokens)
+    contexts = WordContexts(alone, counts, max(1, int((counts >= least).sum())))
+    for length in range(1, WORDS_BEFORE + 1):
+        found = _count_repeats(learned, ranks, contexts, length == 1)
+        found = found.where(F.col("n") >= F.when(F.col("kind") == "context", least).when(F.col("kind") == "phrase", 2).otherwise(0))
+        if length == 1:
+            found = repeats = stored(found)
+        level = found.where("kind = 'context'").select("key", "n").toPandas().sort_values("key")
+        contexts.add_level(level["key"].to_numpy(np.int64), level["n"].to_numpy(np.int64))
+    contexts = share(contexts)
+
+    repeated = repeats.where("kind = 'phrase'").select("key", "n")
+    all_phrases = repeats.where("kind = 'phrases'").agg(F.sum("n")).first()[0] or 1
+    phrase_mass = repeated.agg(F.sum(F.col("n") - DISCOUNT)).first()[0] or 0.0
+    # the probability that a phrase is none of the repeated ones
+    fresh = float(np.log10(1 - phrase_mass / all_phrases))
+    maybe = share(_bitmap(repeated))
 
     # rows have numbers of their own, so that a repeated doc_id is no trouble
     numbered = documents.select(F.monotonically_increasing_id().alias("number"), "doc_id", "learn", "text")
-    schema = StructType([*numbered.schema.fields[:3], *StructType.fromDDL("phrase long, word string, tokens long, known long, base double, score double")])
+    schema = StructType([*numbered.schema.fields[:2], *StructType.fromDDL("phrase long, word string, tokens long, known long, base double, score double")])
     columns = to_arrow_schema(schema)
 
-    def run_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each phrase with the sums of its common words, and one for each other word."""
-        known, missing = common.value, complex("nan")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text, one for each of its phrases that may be repeated, and one for each word without a rank."""
         for batch in batches:
-            whole = [t or "" for t in batch.column("text").to_pylist()]
+            whole, learns = [(t or "").encode().lower() for t in batch.column("text").to_pylist()], np.array(batch.column("learn").to_pylist())
             for begin, end in slices(whole):
-                texts = [t.encode().lower() for t in whole[begin:end]]
-                tokens = [w for t in texts for w in (*t.split(), END.encode())]
+                texts = whole[begin:end]
+                tokens, own = _tokens(texts, ranks.value)
+                score = contexts.value.score(own)
                 begins, keys, owner = cut_phrases(texts)
-                scores = np.array(list(map(known.get, tokens, repeat(missing))))
-                rare = np.flatnonzero(np.isnan(scores))
-                scores[rare] = 0
-                lengths, sums = np.diff(begins, append=len(tokens)), np.add.reduceat(scores, begins)
+                place = keys & (ID_BITS - 1)
+                is_open = maybe.value[place >> 3] >> (place & 7) & 1 > 0
+                scores = np.add.reduceat(score, begins)
+                firsts = begins[np.searchsorted(owner, np.arange(len(texts)))]
+                rare = np.flatnonzero(own == 0)
                 phrase = np.searchsorted(begins, rare, side="right") - 1
-                others = np.bincount(phrase, minlength=len(begins))
-                none = np.zeros(len(rare))
-                row = pa.array(np.concatenate([owner, owner[phrase]]) + begin)
-                made = [
-                    np.concatenate([keys, keys[phrase]]), [None] * len(begins) + [tokens[i].decode() for i in rare],
-                    np.concatenate([lengths, none]), np.concatenate([lengths - others, none]), np.concatenate([sums.real, none]), np.concatenate([sums.imag, none]),
-                ]
-                yield pa.RecordBatch.from_arrays([*(batch.column(i).take(row) for i in range(3)), *(pa.array(m).cast(c.type) for m, c in zip(made, list(columns)[3:], strict=True))], schema=columns)
-
-    parts = stored(numbered.mapInArrow(run_phrases, schema))
-    phrases = parts.where("word IS NULL").drop("word")
-    learned = stored(phrases.where("learn").groupBy("phrase").agg(F.count("*").alias("times")))
-    total = learned.agg(F.sum("times")).first()[0] or 1
-    # rows of single words stay small: their count gives the base score later. Both tables grow with the corpus, so neither is broadcast
-    rare = parts.select("number", "phrase", "word").where("word IS NOT NULL")
-    rare = rare.join(vocabulary.where(F.col("n") <= COMMON_SHARE * tokens).select("word", "n", "score").hint("merge"), "word").drop("word")
-    both = phrases.drop("learn").unionByName(rare, allowMissingColumns=True).join(learned.hint("merge"), "phrase", "left")
-    # a phrase's own row decides between its count and its words; rows of single words add to the latter
-    chance = F.when(F.col("n").isNotNull(), 0.0).otherwise(F.log10(F.coalesce(PHRASE_CHANCE * F.col("times") / total, F.lit(1 - PHRASE_CHANCE))))
-    score = chance + F.when(F.col("times").isNull(), F.col("score")).otherwise(0.0)
-    return both.groupBy("number").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("n_tokens"), F.sum(F.coalesce("known", (F.col("n") > 0).cast("long"))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        F.sum(F.coalesce("base", F.log10((F.col("n") + 0.5) / (tokens + 0.5 * (kinds + 1))))).alias("base_score"), F.sum(score).alias("score"),
+                # only texts outside training can hold words that it lacks
+                spelled, new = np.zeros(len(rare)), np.flatnonzero(~learns[begin:end][owner[phrase]])
+                kinds_of = {w: i for i, w in enumerate(dict.fromkeys(tokens[i] for i in rare[new]))}
+                if kinds_of:
+                    spelled[new] = spelling_scores(spelling.value, list(kinds_of))[[kinds_of[tokens[i]] for i in rare[new]]]
+
+                def rows(text: np.ndarray, **given: object) -> pa.RecordBatch:
+                    made = {"number": batch.column("number").take(pa.array(text + begin))} | given
+                    return pa.RecordBatch.from_arrays([pa.array(made[c.name], c.type) if c.name in made else pa.nulls(len(text), c.type) for c in columns], schema=columns)
+
+                yield rows(
+                    np.arange(len(texts)), doc_id=batch.column("doc_id").slice(begin, end - begin),
+                    tokens=np.diff(firsts, append=len(tokens)), known=np.add.reduceat((own > 0).astype(np.int64), firsts),
+                    base=np.add.reduceat(base[own], firsts), score=np.bincount(owner, np.where(is_open, 0, scores + fresh), len(texts)),
+                )
+                yield rows(owner[is_open], phrase=keys[is_open], score=scores[is_open])
+                yield rows(owner[phrase], phrase=pa.array(keys[phrase], mask=~is_open[phrase]), word=[tokens[i].decode() for i in rare], score=spelled)
+
+    parts = stored(numbered.mapInArrow(run, schema).withColumn("word", F.when(F.col("word").isNotNull(), F.xxhash64("word"))))
+    # tables that grow with the corpus are joined, never broadcast
+    is_repeated, is_word = F.col("n").isNotNull(), F.col("word").isNotNull()
+    phrase = F.when(is_repeated, F.log10((F.col("n") - DISCOUNT) / all_phrases)).otherwise(F.col("score") + fresh)
+    settled = parts.where("phrase IS NOT NULL").join(repeated.withColumnRenamed("key", "phrase").hint("merge"), "phrase", "left")
+    settled = settled.withColumn("score", F.when(~is_word, phrase).when(~is_repeated, F.col("score"))).drop("n", "phrase")
+    settled = parts.where("phrase IS NULL").drop("phrase").unionByName(settled)
+    rare = settled.where(is_word).select("number", "word", "score").join(vocabulary.where(~is_common).select(F.xxhash64("word").alias("word"), "n").hint("merge"), "word")
+    alone = F.when(F.col("n") > 0, F.log10((F.col("n") - DISCOUNT) / max(tokens, 1))).otherwise(F.col("score") + unseen + float(np.log10(1 - END_CHANCE)))
+    rare = rare.select(
+        "number", (F.col("n") > 0).cast("long").alias("known"),
+        F.log10((F.col("n") + 0.5) / (tokens + 0.5 * (kinds + 1))).alias("base"), F.when(F.col("score").isNotNull(), alone).alias("score"),
+    )
+    return settled.where(~is_word).drop("word").unionByName(rare, allowMissingColumns=True).groupBy("number").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("score").alias("score"),
     ).drop("number")
