@@ -4,7 +4,8 @@ Each source has a queue. Every sequence grants each source its share of tokens (
 round-robin): a source that is served less than its share, because its turn is too small to be
 worth a cut or its queue is empty, keeps the difference and is served more later. Every input
 split packs what it can at the target mixture. What its surplus sources leave over, and what it
-still owes, goes on to a second round over groups that hold tokens of many splits.
+still owes, also to sources that it has run out of, goes on to a second round over groups that hold
+tokens of many splits, with the same mixture as its aim.
 """
 
 from __future__ import annotations
@@ -41,10 +42,11 @@ class Packer:
         self.shares, self.owed = shares, defaultdict(float, owed or {})
         self.queues: dict[str, deque] = defaultdict(deque)
         self.stock: dict[str, int] = defaultdict(int)
-        self.sequence = first_sequence
+        self.sequence, self.last_doc = first_sequence, None
 
     def add(self, source: str, doc: object, start: int, ids: np.ndarray, doc_tokens: int) -> None:
         self.queues[source].append([doc, start, ids, doc_tokens])
+        self.last_doc = doc
         self.stock[source] += len(ids)
 
     def _take(self, source: str, count: int, offset: int) -> Iterator[tuple]:
@@ -83,9 +85,11 @@ class Packer:
         return all(self.stock[s] or self.owed[s] < MOST_OWED * SEQUENCE for s in self.shares)
 
     def rest(self) -> Iterator[tuple]:
-        """What is left in the queues, with what their source is owed."""
-        for source, queue in self.queues.items():
-            owed = self.owed[source]
+        """What is left in the queues, with what their source is owed; an empty queue gives a piece without tokens."""
+        for source in sorted({*self.queues, *self.owed}):
+            queue, owed = self.queues[source], self.owed[source]
+            if owed and not queue:
+                yield self.last_doc, 0, 0, None, 0, None, None, source, owed, b""
             for doc, start, ids, doc_tokens in queue:
                 for at in range(0, len(ids), 32 * SEQUENCE):
                     part = ids[at : at + 32 * SEQUENCE]
@@ -153,9 +157,8 @@ def pack(documents: DataFrame, tokenizer_path: str, shares: dict[str, float] | N
     groups = 1 + (left.agg(F.sum("length")).first()[0] or 0) // GROUP_TOKENS
 
     def second_round(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        stock = rows.groupby("source")["length"].sum().sort_index()
-        packer = Packer((stock / stock.sum()).to_dict(), (1 << 62) + (int(key[0]) << 33), rows.groupby("source")["owed"].sum().to_dict())
-        for doc, start, ids, doc_tokens, source in rows.sort_values(["doc_id", "start"])[["doc_id", "start", "ids", "doc_tokens", "source"]].itertuples(index=False):
+        packer = Packer(shipped.value, (1 << 62) + (int(key[0]) << 33), rows.groupby("source")["owed"].sum().to_dict())
+        for doc, start, ids, doc_tokens, source in rows[rows["length"] > 0].sort_values(["doc_id", "start"])[["doc_id", "start", "ids", "doc_tokens", "source"]].itertuples(index=False):
             packer.add(source, doc, start, np.frombuffer(ids, np.uint32), doc_tokens)
         return pd.DataFrame(list(packer.finish()), columns=rows.columns.drop("group"), dtype=object)
 
