@@ -176,15 +176,15 @@ def fit_trees(x: np.ndarray, y: np.ndarray, rounds: int = 30, depth: int = 3, ra
     return Trees(start, trees.splits, trees.leaves, float(scores[order][good[-1]]) if len(good) else np.inf)
 
 
-def fit_pii(sample: pd.DataFrame) -> Trees:
+def fit_pii(sample: pd.DataFrame, max_proposals: int = MAX_PROPOSALS) -> Trees:
     """Train on the text column of a sample.
 
     Strict spans are rewritten into looser forms where they stand: those that pass their check are
     right answers, those that fail it wrong ones. So are all proposals of the text itself that no
-    strict span explains.
+    strict span explains. Texts are taken in random order until they have given max_proposals answers.
     """
     x, y = [], []
-    for text in sample["text"]:
+    for text in sample["text"].sample(frac=1, random_state=1):
         strict = strict_spans(text)
         for s in open_proposals(text, [(a, b) for a, b, _, passed in strict if passed]):
             x.append(features(text, *s))
@@ -197,7 +197,7 @@ def fit_pii(sample: pd.DataFrame) -> Trees:
                     if s[0] < stop and len(before) < s[1]:
                         x.append(features(changed, *s))
                         y.append(passed and s == (len(before), stop, kind))
-        if len(x) >= MAX_PROPOSALS:
+        if len(x) >= max_proposals:
             break
     return fit_trees(np.array(x, int), np.array(y, bool))
 

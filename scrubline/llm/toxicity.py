@@ -24,6 +24,8 @@ from scrubline.llm.text import Work, map_texts, words
 WINDOW_WORDS = 16
 ORDINARY_BYTES = 65536
 TOXIC_BYTES = 4096
+#: Samples of eight words each that train the ordinary dictionary, taken evenly from all ordinary texts given.
+ORDINARY_SAMPLES = 75_000
 MAX_LABELLED = 10_000
 SAVINGS = (2, 4, 6)
 
@@ -51,6 +53,11 @@ def _phrases(samples: list[bytes], size: int) -> bytes:
         return b"".join(samples)[-size:]
 
 
+def _evenly(items: list[bytes], most: int) -> list[bytes]:
+    """All items, or `most` of them at even distances."""
+    return items if len(items) <= most else [items[i * len(items) // most] for i in range(most)]
+
+
 def _grouped(items: list[bytes], size: int = 8) -> list[bytes]:
     return [b" " + b" ".join(items[i : i + size]) + b" " for i in range(0, len(items), size)]
 
@@ -112,8 +119,8 @@ def fit_toxicity(labelled: pd.DataFrame) -> ToxicityModel:
     marked = marked or {w for w, n in seen[1].items() if w and n >= 2 and share(w, 1) >= 3 * share(w, 0)}
     toxic = [w for i, own in tokens.items() if labels[i] for w in own if w in marked]
     toxic = [toxic[i] for i in np.random.default_rng(1).permutation(len(toxic))]
-    ordinary = [w for i, own in tokens.items() if not labels[i] for w in own][:600_000]
-    model = ToxicityModel(_phrases(_grouped(ordinary), ORDINARY_BYTES), _phrases(_grouped(toxic), TOXIC_BYTES), (), (), ())
+    ordinary = [w for i, own in tokens.items() if not labels[i] for w in own]
+    model = ToxicityModel(_phrases(_evenly(_grouped(ordinary), ORDINARY_SAMPLES), ORDINARY_BYTES), _phrases(_grouped(toxic), TOXIC_BYTES), (), (), ())
     judged = np.flatnonzero(~learn) if not learn.all() else np.arange(len(texts))
     x = np.array([_features(texts[i], model.ordinary, model.toxic) for i in judged]).reshape(len(judged), -1)
     if not len(x):
