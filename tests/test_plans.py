@@ -1,5 +1,8 @@
 """Physical-plan properties and randomized agreement of the two matching forms."""
 
+import re
+
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -48,6 +51,17 @@ def test_join_form_joins_on_selector_and_text(spark):
     assert "LeftSemi" in text and "BatchEvalPython" not in text
 
 
+@pytest.mark.parametrize("most", [M.BROADCAST_ROWS, 0])
+def test_join_form_does_not_copy_a_line_for_each_candidate(spark, monkeypatch, most):
+    monkeypatch.setattr(M, "BROADCAST_ROWS", most)
+    lines = [line(ip="10.0.0.1"), line(ip="10.0.0.1"), line(ip="10.0.0.2"), "x"]
+    flagged = compiled(spark, cap=0).flag(lines_df(spark, lines), keep=["value"])
+    # what each candidate carries along, besides itself
+    carried = re.findall(r"\[([^\[\]]*)\], (?:false|true), \[sel_id#\d+, text#\d+\]", plan_text(flagged))
+    assert carried and not any("value#" in columns for columns in carried)
+    assert sorted((r.value, r.matched) for r in flagged.collect()) == sorted((x, "10.0.0.1" in x) for x in lines)
+
+
 ips = st.sampled_from(["10.0.0.1", "10.0.0.2", " 10.0.0.1", "", "x"])
 ids = st.sampled_from(["p1", "p2", "P1"])
 versions = st.sampled_from(["1-0-0", "1-1-0", "2-0-0", "1-0"])
