@@ -62,6 +62,14 @@ def test_join_form_does_not_copy_a_line_for_each_candidate(spark, monkeypatch, m
     assert sorted((r.value, r.matched) for r in flagged.collect()) == sorted((x, "10.0.0.1" in x) for x in lines)
 
 
+def test_inlined_values_are_built_once_for_all_lines(spark, monkeypatch):
+    criteria, built, build = compiled(spark), [], M.CompiledCriteria.selector_predicate
+    monkeypatch.setattr(M.CompiledCriteria, "selector_predicate", lambda self, s, values: built.append(s) or build(self, s, values))
+    for _ in range(2):
+        assert criteria.flag(lines_df(spark, [line(ip="10.0.0.1")])).first().matched
+    assert len(built) == len(criteria.selectors)
+
+
 ips = st.sampled_from(["10.0.0.1", "10.0.0.2", " 10.0.0.1", "", "x"])
 ids = st.sampled_from(["p1", "p2", "P1"])
 versions = st.sampled_from(["1-0-0", "1-1-0", "2-0-0", "1-0"])
