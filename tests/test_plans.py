@@ -10,6 +10,7 @@ from helpers import LAYOUT, criteria_df, entity, envelope, field_criterion, json
 from scrubline.operators import criteria as C
 from scrubline.operators import guard as G
 from scrubline.operators import matching as M
+from scrubline.plans.repair import repair_lines
 
 CRITERIA = [
     field_criterion("user_ipaddress", "10.0.0.1"),
@@ -70,6 +71,11 @@ def test_inlined_values_are_built_once_for_all_lines(spark, monkeypatch):
     assert len(built) == len(criteria.selectors)
 
 
+def test_filtering_on_a_repair_does_not_repeat_it(spark):
+    text = plan_text(repair_lines(lines_df(spark, [line()]), LAYOUT).where("repaired is not null").select("repaired"))
+    assert text.count("array_join(transform(") == 1
+
+
 ips = st.sampled_from(["10.0.0.1", "10.0.0.2", " 10.0.0.1", "", "x"])
 ids = st.sampled_from(["p1", "p2", "P1"])
 versions = st.sampled_from(["1-0-0", "1-1-0", "2-0-0", "1-0"])
