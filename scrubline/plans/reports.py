@@ -413,14 +413,15 @@ def near_miss_criteria(compiled: CompiledCriteria, decoded: DataFrame, lines: Da
     return per_criterion.where(~F.col("exact")).select("file", "line_no", "match_value", "near_lines")
 
 
-def retained_siblings_of_removed(flagged_with_ids: DataFrame) -> DataFrame:
+def retained_siblings_of_removed(compiled: CompiledCriteria, lines: DataFrame, event_id_position: int = 6) -> DataFrame:
     """Unmatched lines sharing an event id with a matched line: value, event_id.
 
-    `flagged_with_ids` has value, matched and event_id.
+    Only lines with such an event id are matched a second time, to tell the two kinds apart.
     """
-    removed_ids = flagged_with_ids.where("matched AND event_id IS NOT NULL").select("event_id").distinct()
-    kept = flagged_with_ids.where(~F.col("matched") & F.col("event_id").isNotNull())
-    return kept.join(removed_ids, "event_id", "left_semi").select("value", "event_id")
+    event_id = event_id_text(event_id_position).alias("event_id")
+    removed_ids = compiled.flag(lines, keep=["value"], with_validity=False).where("matched").select(event_id).where("event_id IS NOT NULL").distinct()
+    sharing = lines.select("value", event_id).join(removed_ids, "event_id", "left_semi")
+    return compiled.flag(sharing, keep=["value", "event_id"], with_validity=False).where(~F.col("matched")).select("value", "event_id")
 
 
 def event_id_text(event_id_position: int = 6) -> Column:

@@ -11,6 +11,7 @@ from scrubline.operators import criteria as C
 from scrubline.operators import guard as G
 from scrubline.operators import matching as M
 from scrubline.plans.repair import repair_lines
+from scrubline.plans.reports import retained_siblings_of_removed
 
 CRITERIA = [
     field_criterion("user_ipaddress", "10.0.0.1"),
@@ -71,6 +72,14 @@ def test_inlined_values_are_built_once_for_all_lines(spark, monkeypatch):
     assert len(built) == len(criteria.selectors)
 
 
+def test_only_lines_that_share_an_event_id_are_matched_again(spark):
+    lines = [line(ip=ip, event_id=event) for ip, event in [("10.0.0.1", "a"), ("x", "a"), ("y", "a"), ("x", "b")]]
+    found = retained_siblings_of_removed(compiled(spark), lines_df(spark, lines), LAYOUT["event_id"].position)
+    text = plan_text(found)
+    assert text.index("Generate") < text.index("LeftSemi")
+    assert sorted(r.value for r in found.collect()) == sorted(lines[1:3])
+
+
 def test_filtering_on_a_repair_does_not_repeat_it(spark):
     text = plan_text(repair_lines(lines_df(spark, [line()]), LAYOUT).where("repaired is not null").select("repaired"))
     assert text.count("array_join(transform(") == 1
