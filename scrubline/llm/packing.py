@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scrubline.llm.text import stored
-from scrubline.llm.word_tokenizer import WordTokenizer
+from scrubline.llm.word_tokenizer import shared_tokenizer
 
 SEQUENCE = 2048
 END_ID = 1
@@ -134,16 +134,15 @@ def pack(documents: DataFrame, tokenizer_path: str, shares: dict[str, float] | N
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), columns, strict=True)], schema=columns)
 
     def first_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = WordTokenizer(tokenizer_path), None
+        tokenizer, packer = shared_tokenizer(tokenizer_path), None
 
         def pieces() -> Iterator[tuple]:
             nonlocal packer
             for batch in batches:
-                docs, texts, sources, splits = (c.to_pylist() for c in batch.columns)
-                texts = [t or "" for t in texts]
-                packer = packer or Packer(shipped.value, splits[0] << 33 if splits else 0)
-                for begin in range(0, len(texts), TEXTS_AT_ONCE):
-                    for i, ids in enumerate(tokenizer.encode(texts[begin : begin + TEXTS_AT_ONCE]), begin):
+                for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                    docs, texts, sources, splits = (c.to_pylist() for c in batch.slice(begin, TEXTS_AT_ONCE).columns)
+                    packer = packer or Packer(shipped.value, splits[0] << 33)
+                    for i, ids in enumerate(tokenizer.encode([t or "" for t in texts])):
                         packer.add(sources[i] or "", docs[i], 0, np.append(ids, np.uint32(END_ID)), len(ids) + 1)
                     while packer.in_balance():
                         yield from packer.fill()
