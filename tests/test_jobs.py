@@ -181,6 +181,27 @@ def test_batches_stop_at_the_first_bad_file(spark, archive, workdir):
     assert values(read_archive(spark, run.final_dir)) == sorted(kept(lines))
 
 
+@pytest.mark.parametrize("cap, passes", [(10_000, 1), (1, 3), (0, 3)])
+def test_batches_share_a_pass_over_the_lines(spark, archive, workdir, monkeypatch, cap, passes):
+    root, lines = archive
+    read = []
+    monkeypatch.setattr(J, "read_archive", lambda spark, folder: read.append(folder) or read_archive(spark, folder))
+    batches = [criteria_df(spark, [c]) for c in (CRITERIA[0], CRITERIA[2], CRITERIA[0])]
+    run = J.erase_batches_in_turn(spark, batches, root, f"{workdir}/rounds", 0.5, LAYOUT, literal_cap=cap)
+    assert len(read) == passes and run.stopped_by is None
+    assert [(r.verdict.total_lines, r.verdict.matched_lines, r.verdict.invalid_lines) for r in run.results] == [(12, 2, 1), (10, 1, 1), (9, 0, 1)]
+    assert values(read_archive(spark, f"{workdir}/rounds/round-1")) == sorted(x for i, x in enumerate(lines) if i not in (3, 6))
+    assert values(read_archive(spark, run.final_dir)) == sorted(x for i, x in enumerate(lines) if i not in (2, 3, 6))
+
+
+def test_batches_stop_at_a_tripped_guard(spark, archive, workdir):
+    root, lines = archive
+    batches = [criteria_df(spark, [c]) for c in (CRITERIA[2], CRITERIA[0], "{")]
+    run = J.erase_batches_in_turn(spark, batches, root, f"{workdir}/rounds", 0.15, LAYOUT)
+    assert run.rounds_completed == 1 and isinstance(run.stopped_by, GuardTripped)
+    assert values(read_archive(spark, run.final_dir)) == sorted(x for i, x in enumerate(lines) if i != 2)
+
+
 def test_guard_row(spark, archive):
     root, _ = archive
     from scrubline.operators import criteria as C
