@@ -242,6 +242,8 @@ def test_new_requests_keep_the_archive_erased(spark, archive, workdir):
         RQ.erase_on_new_requests(spark, inbox, root, out, ckpt, 0.5, LAYOUT).awaitTermination()
     assert values(RQ.read_current(spark, root, out)) == sorted(kept(lines))
     assert os.path.isdir(f"{out}/rejected")
+    parts = [name for name in os.listdir(RQ.current_generation(spark, root, out)) if name.startswith("part-")]
+    assert parts and all(name.endswith(".gz") for name in parts)
     assert values(read_archive(spark, root)) == sorted(lines)
 
 
