@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scrubline.llm.text import stored
+from scrubline.llm.text import in_small_batches, stored
 from scrubline.llm.word_tokenizer import shared_tokenizer
 
 SEQUENCE = 2048
@@ -151,7 +151,7 @@ def pack(documents: DataFrame, tokenizer_path: str, shares: dict[str, float] | N
 
         yield from batches_of(pieces())
 
-    packed = stored(documents.select("doc_id", "text", "source", F.spark_partition_id().cast("long").alias("split")).mapInArrow(first_round, schema))
+    packed = stored(in_small_batches(documents).select("doc_id", "text", "source", F.spark_partition_id().cast("long").alias("split")).mapInArrow(first_round, schema))
     left = packed.where("ids IS NOT NULL")
     groups = 1 + (left.agg(F.sum("length")).first()[0] or 0) // GROUP_TOKENS
 

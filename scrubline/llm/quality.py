@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.llm.text import Work, hash_words, map_texts, slices
+from scrubline.llm.text import Work, hash_words, in_small_batches, map_texts, slices
 
 BITS = 16
 MAX_RATED = 5_000
@@ -140,4 +140,4 @@ def keep_quality(documents: DataFrame, model: QualityModel, least_grade: int = 1
     def sound(texts: pd.Series) -> pd.Series:
         return pd.Series(_tails(texts.fillna("").tolist(), shipped.value)[:, least_grade - 1] >= 0.5)
 
-    return documents.where(sound("text"))
+    return in_small_batches(documents).where(sound("text"))

@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.llm.text import Taken, Work, map_texts
+from scrubline.llm.text import Taken, Work, in_small_batches, map_texts
 
 KINDS = ("assign", "access", "hex", "random")
 #: Splits text before the vocabulary is applied; it belongs to the vocabulary file.
@@ -91,4 +91,4 @@ def redact_secrets(documents: DataFrame, vocabulary_path: str, mark: str = "[sec
         for texts in batches:
             yield texts.map(lambda t: without_spans(t, find_secrets(t, vocabulary), mark), na_action="ignore")
 
-    return documents.withColumn("text", redacted("text"))
+    return in_small_batches(documents).withColumn("text", redacted("text"))
