@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scrubline.llm.text import ID_BITS, hash_words, mix, slices, stored, words
+from scrubline.llm.text import hash_words, mix, slices, stored, words
 from scrubline.llm.word_contexts import DISCOUNT, WordContexts
+from scrubline.operators.members import ID_BITS
 
 DEPTH = 7
 #: A state needs this part of all letters, which also bounds the number of states by DEPTH / LEAST_SHARE.
