@@ -114,3 +114,14 @@ def test_forms_agree_and_outputs_partition_the_input(spark, lines):
     removed = [v for v, m in literal if m]
     kept = [v for v, m in literal if not m]
     assert sorted(removed + kept) == sorted(lines)
+
+
+def test_join_form_keeps_lines_without_a_hit_from_being_moved(spark):
+    lines = [line(ip="10.0.0.1"), *(line(ip=f"10.0.1.{i}") for i in range(200)), "x"]
+    flagged = compiled(spark, cap=0).flag(lines_df(spark, lines), keep=["value"])
+    left_out = [part for part in re.split(r"\n(?=:?[- ]*[+:]- )", plan_text(flagged)) if "LeftAnti" in part]
+    assert left_out and all("BroadcastHashJoin" in part for part in left_out)
+    got = {r.value: (r.is_valid, r.matched) for r in flagged.collect()}
+    final = plan_text(flagged).split("== Initial Plan ==")[0]
+    assert final.count("inline(array_distinct(") == 1  # the hits are found once, for the bitmap and for the join
+    assert got == {v: (v != "x", v == lines[0]) for v in lines}
