@@ -2,13 +2,13 @@ import os
 
 import pytest
 
-from helpers import LAYOUT, criteria_df, entity, envelope, field_criterion, json_criterion, line, values, write_tree
+from helpers import LAYOUT, criteria_df, entity, envelope, field_criterion, json_criterion, line, lines_df, values, write_tree
 from scrubline.errors import CriteriaError, GuardTripped, SettingsError
 from scrubline.operators import guard as G
 from scrubline.plans import erase as J
 from scrubline.sources.archive import read_archive, read_archive_with_paths
 from scrubline.sources.criteria import read_criteria_files
-from scrubline.sources.sinks import read_lines
+from scrubline.sources.sinks import read_lines, write_lines
 from scrubline.streaming import erase_stream as S
 
 # Made-up people, for the tests only.
@@ -334,3 +334,15 @@ def test_requests_may_declare_another_schema(spark, archive, workdir):
     asked = [x.replace("iglu:com.acme.privacy/removal_criteria/jsonschema/1-0-0", other) for x in CRITERIA]
     J.erase(spark, criteria_df(spark, asked), root, f"{workdir}/k", 0.5, LAYOUT, criteria_schema=other)
     assert values(read_lines(spark, f"{workdir}/k")) == sorted(kept(lines))
+
+
+def test_partition_check_counts_digests_and_names_each_wrong_line(spark, workdir, monkeypatch):
+    counted = []
+    monkeypatch.setattr(J, "materialize", lambda rows: counted.append(rows) or rows, raising=False)
+    hit, lost, wrong, fine = line(ip="10.0.0.1"), line(ip="10.0.2.1"), line(ip="10.0.2.2"), line(ip="10.0.2.3")
+    asked = criteria_df(spark, [field_criterion("user_ipaddress", "10.0.0.1")])
+    write_lines(lines_df(spark, [hit, lost, fine, "new"]), f"{workdir}/kept")
+    write_lines(lines_df(spark, [wrong]), f"{workdir}/gone")
+    found = J.partition_check(spark, lines_df(spark, [hit, lost, lost, wrong, fine]), f"{workdir}/kept", f"{workdir}/gone", asked, LAYOUT)
+    assert sorted(tuple(r) for r in found.collect()) == sorted([(hit, 1, 1, 0), (lost, 2, 1, 0), (wrong, 1, 0, 1), ("new", 0, 1, 0)])
+    assert [c for rows in counted for c in rows.columns if c == "value"] == [] and counted
