@@ -10,6 +10,7 @@ import pytest
 from helpers import criteria_df, field_criterion, lines_df, values, write_tree
 from scrubline.errors import CriteriaError, GuardTripped, SettingsError
 from scrubline.functions.layout import Layout, Slot
+from scrubline.operators import components as components_module
 from scrubline.operators import people as P
 from scrubline.operators.components import connected_components
 from scrubline.operators.criteria import require_valid
@@ -54,6 +55,15 @@ def test_components_of_chains_stars_and_rings(spark, seed):
     assert connected_components(spark.createDataFrame([], "a string, b string")).count() == 0
 
 
+def test_turns_over_links_move_numbers_instead_of_texts(spark, monkeypatch):
+    moved, turn = [], components_module._turn
+    monkeypatch.setattr(components_module, "_turn", lambda links: moved.append(links.dtypes) or turn(links))
+    pairs = [(f"visitor_id={i}", f"visitor_id={i + 1}") for i in range(1, 30)] + [("é", "z"), ("z", "\U0001f600")]
+    got = connected_components(spark.createDataFrame(pairs, "a string, b string")).collect()
+    assert {r.node: r.component for r in got} == components(pairs)
+    assert moved and all(kind == "bigint" for dtypes in moved for _, kind in dtypes)
+
+
 LINES = [
     event(1, user="anna", visitor="v1"),
     event(2, visitor="v1", network="n1"),
