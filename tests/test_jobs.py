@@ -81,6 +81,16 @@ def test_erase_parts_the_archive(spark, archive, workdir):
     assert check.count() == 0
 
 
+def test_audit_reads_only_matched_lines_again(spark, archive):
+    root, lines = archive
+    twice = read_archive(spark, root).unionAll(read_archive(spark, root))
+    left = J.verify_erasure(spark, twice, criteria_df(spark, CRITERIA + CRITERIA), LAYOUT)
+    gone = [lines[i] for i in GONE]
+    assert sorted((r.value, r.occurrences, r.criteria) for r in left.collect()) == sorted((v, 2 * gone.count(v), 1) for v in set(gone))
+    # all parsing is done by then
+    assert "split(value" not in left._jdf.queryExecution().toString()
+
+
 def test_guard_trips_and_writes_nothing(spark, archive, workdir):
     root, _ = archive
     with pytest.raises(GuardTripped):
